@@ -13,9 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from berthwise.operators import bronze as bronze_ops
+from berthwise import session
 from berthwise.operators import gold, quality, reports
+from berthwise.operators import runs as reports_runs
 from berthwise.operators import silver as silver_ops
+from berthwise.plans import refresh
 from berthwise.plans.tables import ScheduleTables
+from berthwise.sources import landing, tables
+from berthwise.sources.landing import LandingBatch
 
 DAY_SCHEDULE_DATE = dt.date(2026, 6, 20)
 FRESHNESS_MOMENT = dt.datetime(2026, 6, 29, 0, 0, 0)
@@ -224,3 +229,76 @@ def versions_per_call(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_date_rollover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ScheduleTables(spark, data_dir)
     return reports.work_date_rollover_keys(t.integrated, t.workable)
+
+
+# --- landing files and stored refreshes -------------------------------------
+
+REFRESH_DAY = dt.date(2026, 6, 30)
+REPLACED_COLUMNS = ("snapshot_id", "bronze_row_id", "terminal_id", "row_hash", "eta", "etd", "is_valid", "error_msg")
+
+
+def _landing(spark: SparkSession, data_dir: str) -> tuple[ScheduleTables, LandingBatch]:
+    t = ScheduleTables(spark, data_dir)
+    return t, LandingBatch(tables.landing_files(spark, data_dir), t.terminals)
+
+
+def _warehouse(spark: SparkSession, name: str) -> refresh.Warehouse:
+    return refresh.Warehouse(spark, session.work_folder(spark, name))
+
+
+def stage_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ScheduleTables(spark, data_dir)
+    wh = _warehouse(spark, "staging")
+    staged = refresh.stage_landing(wh, tables.landing_files(spark, data_dir), t.terminals)
+    return staged.select("file_name", "row_no", "fields")
+
+
+def landing_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _landing(spark, data_dir)[1].errors
+
+
+def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _landing(spark, data_dir)[1].manifest
+
+
+def landing_cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.cell_grid(tables.landing_files(spark, data_dir))
+
+
+def _loaded(spark: SparkSession, data_dir: str, name: str) -> tuple[ScheduleTables, refresh.Warehouse]:
+    t = ScheduleTables(spark, data_dir)
+    wh = _warehouse(spark, name)
+    refresh.load_history(wh, t.rows, t.terminals, t.layouts, t.run_clock)
+    return t, wh
+
+
+def replace_corrected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, wh = _loaded(spark, data_dir, "replace")
+    staged = refresh.stage_landing(wh, tables.landing_files(spark, data_dir), t.terminals)
+    refresh.apply_batch(wh, staged, t.terminals, t.layouts, t.run_clock)
+    return wh.table("silver").select(*REPLACED_COLUMNS)
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, wh = _loaded(spark, data_dir, "compare")
+    wh.table("silver").select("snapshot_id", "bronze_row_id", "row_hash").write.parquet(wh.path("silver_before"))
+    staged = refresh.stage_landing(wh, tables.landing_files(spark, data_dir), t.terminals)
+    refresh.apply_batch(wh, staged, t.terminals, t.layouts, t.run_clock)
+    return reports_runs.compare_runs(wh.table("silver_before"), wh.table("silver"))
+
+
+def upsert_current_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, wh = _loaded(spark, data_dir, "upsert")
+    refresh.publish_gold(wh, REFRESH_DAY, t.run_clock)
+    refresh.upsert_current_calls(wh, spark.createDataFrame([], "snapshot_id string"), None, "current_calls_0")
+    staged = refresh.stage_landing(wh, tables.landing_files(spark, data_dir), t.terminals)
+    snaps = refresh.apply_batch(wh, staged, t.terminals, t.layouts, t.run_clock)
+    refresh.publish_gold(wh, REFRESH_DAY, t.run_clock)
+    state = refresh.upsert_current_calls(wh, snaps, "current_calls_0", "current_calls_1")
+    return state.select("gold_key", "bronze_row_id", "snapshot_id", "terminal_id", "eta", "etd", "total_workload", "row_hash")
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, wh = _loaded(spark, data_dir, "refresh")
+    files = tables.landing_files(spark, data_dir)
+    return refresh.full_refresh(wh, files, t.terminals, t.layouts, REFRESH_DAY, t.run_clock).select(*gold.HOURLY_COLUMNS)

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -37,9 +39,33 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the runtime settings every job needs on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Python code that runs inside tasks (file decoders, grouped pandas
+    functions) is imported by the executors, so the package is zipped and
+    added with ``addPyFile``, which Spark copies to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="berthwise-py-")) / "berthwise.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for file in package_dir.rglob("*.py"):
+            zf.write(file, str(Path("berthwise") / file.relative_to(package_dir)))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(app)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
