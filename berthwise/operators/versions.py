@@ -28,11 +28,12 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def latest_per_key(df: DataFrame, key: str = "gold_key",
+def latest_per_key(df: DataFrame, key: str | Sequence[str] = "gold_key",
                    order: Sequence[str] = settings.VERSION_ORDER) -> DataFrame:
     """The last row of each key in ``order``, all columns kept."""
     cols = [c for c in df.columns]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*cols), _order_struct(order)).alias("_v"))
+    keys = [key] if isinstance(key, str) else list(key)
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), _order_struct(order)).alias("_v"))
     return picked.select(*[F.col("_v")[c].alias(c) for c in cols])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from berthwise.operators import bronze as bronze_ops
 from berthwise import session
-from berthwise.operators import gold, quality, reports
+from berthwise.operators import forecast, gold, quality, reports, volumes
 from berthwise.operators import runs as reports_runs
 from berthwise.operators import silver as silver_ops
 from berthwise.plans import refresh
@@ -302,3 +302,63 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t, wh = _loaded(spark, data_dir, "refresh")
     files = tables.landing_files(spark, data_dir)
     return refresh.full_refresh(wh, files, t.terminals, t.layouts, REFRESH_DAY, t.run_clock).select(*gold.HOURLY_COLUMNS)
+
+
+# --- volumes and forecasts ----------------------------------------------------
+
+ACCURACY_START = dt.date(2025, 6, 1)
+ACCURACY_END = dt.date(2026, 5, 1)
+BACKTEST_ORIGIN = dt.date(2025, 5, 1)
+
+
+def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volumes.monthly_throughput(tables.throughput_history(spark, data_dir))
+
+
+def monthly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly(spark, data_dir)
+
+
+def rollup_fortnight_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volumes.rollup_periods(tables.throughput_history(spark, data_dir))
+
+
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ScheduleTables(spark, data_dir)
+    return volumes.forecast_features(
+        _monthly(spark, data_dir), tables.market_indicators(spark, data_dir), t.latest, t.integrated
+    )
+
+
+def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volumes.seasonal_naive(_monthly(spark, data_dir), horizon=18).drop("origin")
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volumes.seasonal_accuracy(_monthly(spark, data_dir), ACCURACY_START, ACCURACY_END)
+
+
+def forecast_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = _monthly(spark, data_dir).cache()
+    indicators = tables.market_indicators(spark, data_dir)
+    wh = _warehouse(spark, "forecast")
+    forecast.forecast(monthly, indicators).write.parquet(wh.path("forecast_output"))
+    forecast.backtest(monthly, indicators, BACKTEST_ORIGIN).write.parquet(wh.path("forecast_backtest"))
+    return wh.table("forecast_output")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = _monthly(spark, data_dir).cache()
+    return forecast.backtest(monthly, tables.market_indicators(spark, data_dir), BACKTEST_ORIGIN)
+
+
+def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.ensure_checkpoint_dir(spark)
+    return forecast.recursive_forecast(_monthly(spark, data_dir), tables.market_indicators(spark, data_dir))
+
+
+def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = _monthly(spark, data_dir).cache()
+    indicators = tables.market_indicators(spark, data_dir)
+    train = forecast.training_set(monthly, indicators).cache()
+    return forecast.explanations(forecast.fit(train), train)
