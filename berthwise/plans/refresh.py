@@ -97,8 +97,8 @@ def stage_landing(wh: Warehouse, files: DataFrame, terminals: DataFrame, folder:
     batch.decoded = wh.spark.read.parquet(decoded_path)
     staged = batch.rows.select("file_name", "row_no", "fields", "staged_at")
     sink.replace_partitions(staged, wh.path("staging"), ["file_name"])
-    sink.publish(batch.manifest, wh.path("file_manifest"))
-    sink.publish(batch.errors, wh.path("file_errors"))
+    sink.replace_partitions(batch.manifest, wh.path("file_manifest"), ["file_name"])
+    sink.replace_partitions(batch.errors, wh.path("file_errors"), ["file_name"])
     names = batch.manifest.select("file_name")
     stored = wh.table("staging").join(F.broadcast(names), "file_name", "left_semi")
     return stored.select("file_name", F.col("row_no").cast("int").alias("row_no"), "fields", "staged_at")
@@ -140,7 +140,8 @@ def full_refresh(wh: Warehouse, files: DataFrame, terminals: DataFrame, layouts:
     return wh.table("hourly_workload")
 
 
-def upsert_current_calls(wh: Warehouse, batch_snapshots: DataFrame, state_in: str | None, state_out: str) -> DataFrame:
+def upsert_current_calls(wh: Warehouse, batch_snapshots: DataFrame, state_in: str | None, state_out: str,
+                         integrated: str = "integrated_schedule") -> DataFrame:
     """Merge the newest version of every call into a current-state table.
 
     ``state_in`` names the stored state (or None for the first run) and
@@ -150,7 +151,10 @@ def upsert_current_calls(wh: Warehouse, batch_snapshots: DataFrame, state_in: st
     version came from a replaced snapshot) are recomputed from the stored
     integrated schedule; all other stored keys are carried over unchanged.
     """
-    integrated = wh.table("integrated_schedule")
+    versions = wh.table(integrated)
+    if PARTITION in versions.columns:
+        versions = versions.drop(PARTITION)
+    integrated = versions
     state = wh.read(state_in) if state_in else None
     if state is None:
         merged = gold.latest_versions(integrated)
