@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from berthwise.operators import bronze as bronze_ops
 from berthwise import session
-from berthwise.operators import forecast, gold, quality, reports, volumes
+from berthwise.operators import approx, forecast, gold, identity, quality, reports, volumes
 from berthwise.operators import runs as reports_runs
 from berthwise.operators import silver as silver_ops
 from berthwise.plans import refresh
@@ -362,3 +362,21 @@ def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     indicators = tables.market_indicators(spark, data_dir)
     train = forecast.training_set(monthly, indicators).cache()
     return forecast.explanations(forecast.fit(train), train)
+
+
+# --- approximate summaries and identities ---------------------------------------
+
+def approx_distinct_calls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_calls_per_day(ScheduleTables(spark, data_dir).integrated)
+
+
+def approx_stay_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_stay_hours_quantiles(ScheduleTables(spark, data_dir).workable)
+
+
+def approx_heavy_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_carriers(ScheduleTables(spark, data_dir).silver)
+
+
+def resolve_vessel_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.resolve_vessel_identities(ScheduleTables(spark, data_dir).silver)
