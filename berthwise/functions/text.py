@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from berthwise import settings
 
-# Unicode white space as Java regular expressions see it (tab, newline,
-# no-break space, ideographic space, ...).  Plain trim() only removes spaces.
-_WS = r"\p{IsWhite_Space}"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
+# The characters with the Unicode White_Space property: tab to carriage
+# return, space, next line, no-break space, ogham space mark, en quad to hair
+# space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.  Plain trim() only removes spaces.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def sanitize_name(col: Column) -> Column:
@@ -28,8 +33,8 @@ def sanitize_keys(fields: Column) -> Column:
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    """Remove Unicode white space at both ends (a character-set trim, no regex)."""
+    return F.btrim(col, F.lit(UNICODE_WHITE_SPACE))
 
 
 def clean_text(col: Column) -> Column:

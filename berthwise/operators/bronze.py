@@ -42,13 +42,16 @@ def with_lineage(rows: DataFrame) -> DataFrame:
     """
     name = F.col("file_name")
     no = keys.terminal_no(name)
+    # Keep a snapshot id computed before a shuffle: Spark then knows the rows
+    # are already partitioned by it.
+    snapshot = F.col("snapshot_id") if "snapshot_id" in rows.columns else keys.snapshot_id(no, name)
     staged = rows.select(
         name,
         F.col("row_no").cast("int").alias("row_no"),
         F.col("staged_at").cast("timestamp").alias("staged_at"),
         no.alias("terminal_no"),
         keys.terminal_id(no).alias("terminal_id"),
-        keys.snapshot_id(no, name).alias("snapshot_id"),
+        snapshot.alias("snapshot_id"),
         keys.snapshot_time(name).alias("snapshot_time"),
         keys.bronze_row_id(no, name, F.col("row_no")).alias("bronze_row_id"),
         sanitize_keys(F.col("fields")).alias("fields"),
@@ -56,42 +59,56 @@ def with_lineage(rows: DataFrame) -> DataFrame:
     return staged.withColumn("row_hash", F.md5(F.to_json("fields")))
 
 
-def distinct_rows(lineage: DataFrame) -> DataFrame:
-    """Co-locate each snapshot's rows and drop identical repeated rows.
+def co_located(rows: DataFrame) -> DataFrame:
+    """Shuffle staged rows once by snapshot, before any costly expression.
 
-    Rows equal in ``(file_name, row_no, staged_at)`` are copies of one row.
+    Only the snapshot id is computed before the shuffle, so hashing and JSON
+    rendering run in parallel after it even when the input is one large file.
     """
-    return lineage.repartition("snapshot_id").dropDuplicates(
-        ["snapshot_id", "file_name", "staged_at", "row_no"]
-    )
+    name = F.col("file_name")
+    keyed = rows.withColumn("snapshot_id", keys.snapshot_id(keys.terminal_no(name), name))
+    return keyed.repartition("snapshot_id")
 
 
-def delivery_hashes(rows: DataFrame) -> DataFrame:
-    """One row per delivery with its content hash.
+def delivery_rows(rows: DataFrame) -> DataFrame:
+    """Distinct staged rows with lineage, each carrying its delivery's file hash.
 
-    The file hash is the MD5 of the delivery's row hashes in row order,
-    joined by ','; it identifies a delivery by parsed content, not bytes.
+    Rows equal in ``(file_name, row_no, staged_at)`` are copies of one row
+    and are kept once.  The file hash is the MD5 of the delivery's row hashes
+    in row order, joined by ','; it identifies a delivery by parsed content,
+    not bytes.  All windows here are partitioned by ``snapshot_id`` first, so
+    they reuse the single shuffle of :func:`co_located` and one sort.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("row_no", "row_hash")))
-    hashes = F.transform(ordered, lambda r: r["row_hash"])
-    return rows.groupBy("snapshot_id", "file_name", "staged_at").agg(
-        F.md5(F.array_join(hashes, ",")).alias("file_hash"),
-        F.count(F.lit(1)).alias("delivery_rows"),
+    lineage = with_lineage(co_located(rows))
+    copies = Window.partitionBy("snapshot_id", "file_name", "staged_at", "row_no").orderBy("row_hash")
+    distinct = lineage.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
+    in_file = Window.partitionBy("snapshot_id", "file_name", "staged_at").orderBy("row_no")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = distinct.withColumns(
+        {
+            "_pos": F.row_number().over(in_file),
+            "_hashes": F.collect_list(F.struct("row_no", "row_hash")).over(whole_file),
+        }
     )
-
-
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per snapshot and content, the earliest delivery."""
-    w = Window.partitionBy("snapshot_id", "file_hash").orderBy("staged_at", "file_name")
-    return deliveries.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    ordered = F.transform(F.array_sort(F.col("_hashes")), lambda r: r["row_hash"])
+    first_hash = F.when(F.col("_pos") == 1, F.md5(F.array_join(ordered, ",")))
+    delivery = Window.partitionBy("snapshot_id", "file_name", "staged_at")
+    return listed.withColumns(
+        {"file_hash": F.max(first_hash).over(delivery), "delivery_rows": F.count(F.lit(1)).over(delivery)}
+    ).drop("_pos", "_hashes")
 
 
 def bronze_rows(rows: DataFrame) -> DataFrame:
-    """Bronze with internal helper columns (``terminal_no``)."""
-    distinct = distinct_rows(with_lineage(rows))
-    kept = first_deliveries(delivery_hashes(distinct)).select("snapshot_id", "file_name", "staged_at", "file_hash")
-    joined = distinct.join(kept, ["snapshot_id", "file_name", "staged_at"], "inner")
-    return joined.select(
+    """Bronze with internal helper columns (``terminal_no``).
+
+    Of the deliveries of one snapshot with equal content, only the earliest
+    is kept.
+    """
+    hashed = delivery_rows(rows)
+    stamp = F.struct("staged_at", "file_name")
+    earliest = F.min(stamp).over(Window.partitionBy("snapshot_id", "file_hash"))
+    kept = hashed.withColumn("_earliest", earliest).filter(stamp == F.col("_earliest"))
+    return kept.select(
         "terminal_no",
         "terminal_id",
         "snapshot_id",
@@ -128,4 +145,6 @@ def latest_delivery(bronze: DataFrame) -> DataFrame:
 
 def unique_deliveries(rows: DataFrame) -> DataFrame:
     """Delivery summary used by snapshot audits: one row per delivery."""
-    return delivery_hashes(distinct_rows(with_lineage(rows)))
+    return delivery_rows(rows).groupBy("snapshot_id", "file_name", "staged_at").agg(
+        F.first("file_hash").alias("file_hash"), F.count(F.lit(1)).alias("delivery_rows")
+    )

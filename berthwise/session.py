@@ -21,6 +21,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Generated methods above the JVM's 8000-byte JIT limit run interpreted;
+    # falling back to per-expression code for them is much faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -39,6 +42,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the runtime settings every job needs on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     ship_package(spark)
     return spark
 
