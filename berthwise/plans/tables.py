@@ -4,6 +4,15 @@
 ``hourly`` builds the plan scan -> bronze -> silver -> integrated -> hourly
 workload, and Spark optimises it as one query.  Nothing is computed until a
 caller runs an action on the returned DataFrame.
+
+Many reports read the silver or integrated layer more than once (a table and
+its change history, a key summary and its pairs).  Each branch prunes other
+columns, so Spark cannot reuse one branch's shuffle for the other; the two
+layers are therefore persisted (memory, spilling to disk) the first time an
+action computes them.  Spark's cache matches identical plans, so reports on
+the same folder share one cached copy, and a lost executor's blocks are
+recomputed from lineage.  A deployment that stores gold tables
+(:mod:`berthwise.plans.refresh`) reads those instead.
 """
 
 from __future__ import annotations
@@ -11,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from berthwise import session, settings
@@ -46,7 +56,8 @@ class ScheduleTables:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver_ops.build_silver(self.bronze, self.terminals, self.layouts, self.run_clock)
+        built = silver_ops.build_silver(self.bronze, self.terminals, self.layouts, self.run_clock)
+        return built.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -54,7 +65,8 @@ class ScheduleTables:
 
     @cached_property
     def integrated(self) -> DataFrame:
-        return gold.integrated_schedule(self.silver, self.run_clock)
+        built = gold.integrated_schedule(self.silver, self.run_clock)
+        return built.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def history(self) -> DataFrame:
