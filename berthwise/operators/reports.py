@@ -380,3 +380,28 @@ def work_date_rollover_keys(integrated: DataFrame, workable: DataFrame) -> DataF
     return out.select(
         "identity", "old_key", "new_key", "old_last_snapshot_time", "new_first_snapshot_time", "old_in_workload"
     )
+
+
+def berth_idle_gaps(workable: DataFrame) -> DataFrame:
+    """Idle stretches of each berth between consecutive workable calls.
+
+    Calls at a berth are ordered by arrival; the berth is busy until the
+    latest departure seen so far, and a gap opens when the next call arrives
+    after that.  Overlapping calls therefore never create a gap.  One window
+    per (terminal, berth), which holds only that berth's calls.
+    """
+    calls = workable.filter(F.col("berth").isNotNull())
+    order = Window.partitionBy("terminal_id", "berth").orderBy("eta", "etd", "gold_key")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    marked = calls.withColumns(
+        {"idle_from": F.max("etd").over(before), "prev_gold_key": F.lag("gold_key").over(order)}
+    )
+    gaps = marked.filter(F.col("idle_from").isNotNull() & (F.col("eta") > F.col("idle_from")))
+    return gaps.select(
+        "terminal_id",
+        "berth",
+        "idle_from",
+        F.col("eta").alias("idle_to"),
+        raw_hours(F.col("idle_from"), F.col("eta")).alias("idle_hours"),
+        F.col("gold_key").alias("next_gold_key"),
+    )

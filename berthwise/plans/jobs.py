@@ -380,3 +380,7 @@ def approx_heavy_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_vessel_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.resolve_vessel_identities(ScheduleTables(spark, data_dir).silver)
+
+
+def berth_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.berth_idle_gaps(ScheduleTables(spark, data_dir).workable)

@@ -175,6 +175,7 @@ def test_xml_rowset_with_namespace():
     assert rows == [["1", None], [None, "3"]]
 
 
+# Deliberately broken file contents, made up for the test.
 @pytest.mark.parametrize(
     "content, ext",
     [(b"", "xml"), (b"PK\x03\x04broken", "xlsx"), (b"<Root><Row/></Root>", "xml"), (b"", "xlsx")],

@@ -168,3 +168,21 @@ def test_jobs_keep_whole_tables(spark, small_dir):
     inventory = jobs.bronze_snapshot_inventory(spark, small_dir)
     assert inventory.agg(F.sum("rows_latest")).first()[0] <= rows
     assert jobs.build_silver(spark, small_dir).count() == jobs.validity_summary(spark, small_dir).first().total_rows
+
+
+def test_berth_idle_gaps_brute_force(small):
+    t, workable, calls = small
+    by_berth = collections.defaultdict(list)
+    for c in calls:
+        if c["berth"] is not None:
+            by_berth[(c["terminal_id"], c["berth"])].append(c)
+    want = set()
+    for (term, berth), group in by_berth.items():
+        group.sort(key=lambda c: (c["eta"], c["etd"], c["gold_key"]))
+        busy_until = None
+        for c in group:
+            if busy_until is not None and c["eta"] > busy_until:
+                want.add((term, berth, busy_until, c["eta"], c["gold_key"]))
+            busy_until = c["etd"] if busy_until is None else max(busy_until, c["etd"])
+    got = {(r.terminal_id, r.berth, r.idle_from, r.idle_to, r.next_gold_key) for r in reports.berth_idle_gaps(workable).collect()}
+    assert got == want
