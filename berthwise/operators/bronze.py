@@ -13,6 +13,9 @@ partitioning.  A snapshot holds one file's rows, which bounds every group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,3 +151,25 @@ def unique_deliveries(rows: DataFrame) -> DataFrame:
     return delivery_rows(rows).groupBy("snapshot_id", "file_name", "staged_at").agg(
         F.first("file_hash").alias("file_hash"), F.count(F.lit(1)).alias("delivery_rows")
     )
+
+
+def union_sources(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables with different columns by name, padding gaps with nulls.
+
+    Duplicates are kept; this is the wide-table counterpart of the field
+    map, for sources that arrive as one column per source column.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def wide_fields(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bronze with one text column per requested source column (null if absent)."""
+    return bronze.select(
+        *[c for c in bronze.columns if c != "fields"],
+        *[F.try_element_at(F.col("fields"), F.lit(c)).alias(c) for c in columns],
+    )
+
+
+def batch_snapshots(df: DataFrame) -> DataFrame:
+    """Distinct non-null snapshot ids of a batch, left as a DataFrame."""
+    return df.select("snapshot_id").where(F.col("snapshot_id").isNotNull()).distinct()

@@ -281,9 +281,18 @@ def workable_calls(integrated: DataFrame) -> DataFrame:
     return workable(latest_versions(integrated))
 
 
-def expand_hours(calls: DataFrame, start: str = "eta", end: str = "etd") -> DataFrame:
-    """One row per clock hour touched, from the hour of start to that of end."""
-    hours = F.sequence(hour_floor(F.col(start)), hour_floor(F.col(end)), F.expr("INTERVAL 1 HOUR"))
+def expand_hours(calls: DataFrame, start: str = "eta", end: str = "etd", max_hours: int | None = None) -> DataFrame:
+    """One row per clock hour touched, from the hour of start to that of end.
+
+    ``max_hours`` (off by default) keeps only the first hours of very long
+    stays, for callers that prefer to bound the expansion of mistyped
+    departure dates; the published workload uses every hour.
+    """
+    first = hour_floor(F.col(start))
+    last = hour_floor(F.col(end))
+    if max_hours is not None:
+        last = F.least(last, first + F.make_dt_interval(hours=F.lit(int(max_hours) - 1)))
+    hours = F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
     return calls.withColumn("work_hour", F.explode(hours))
 
 
@@ -375,6 +384,28 @@ def gold_completeness(integrated: DataFrame) -> DataFrame:
     )
 
 
+VIEW_ORDERS = {
+    "schedule": [("terminal_id", "asc"), ("eta", "asc"), ("snapshot_time", "asc"), ("source_row_number", "asc")],
+    "history": [("current_parsed_at", "desc"), ("terminal_id", "asc"), ("eta", "asc")],
+    "hourly": [("terminal_id", "asc"), ("work_hour", "asc")],
+    "daily": [("terminal_id", "asc"), ("work_date", "asc")],
+    "summary": [("change_type", "asc"), ("rows", "desc")],
+    "audit": [("terminal_id", "asc")],
+}
+
+
+def ordered_view(df: DataFrame, view: str) -> DataFrame:
+    """Sort a published table for display; ascending keys put nulls first.
+
+    Tables themselves are stored unordered; order is applied when reading.
+    """
+    keys_ = []
+    for col, direction in VIEW_ORDERS[view]:
+        c = F.col(col)
+        keys_.append(c.asc_nulls_first() if direction == "asc" else c.desc_nulls_last())
+    return df.orderBy(*keys_)
+
+
 def ordered_schedule_view(integrated: DataFrame) -> DataFrame:
     """The integrated schedule sorted for display (terminal, then arrival)."""
     return integrated.select(

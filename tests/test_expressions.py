@@ -183,3 +183,23 @@ def test_xml_rowset_with_namespace():
 def test_unreadable_files_raise(content, ext):
     with pytest.raises(decoders.DecodeError):
         decoders.records(content, ext, "header_row", 0)
+
+
+def test_union_sources_pads_and_keeps_duplicates(spark):
+    from berthwise.operators import bronze
+
+    a = spark.createDataFrame([("x", 1)], "k string, a int")
+    b = spark.createDataFrame([("x", "t"), ("x", "t")], "k string, b string")
+    out = bronze.union_sources([a, b])
+    assert out.columns == ["k", "a", "b"]
+    assert out.count() == 3
+
+
+def test_expand_hours_bounds(spark):
+    from berthwise.operators import gold
+
+    calls = spark.createDataFrame(
+        [(dt.datetime(2026, 6, 1, 10, 30), dt.datetime(2026, 6, 1, 12, 30))], "eta timestamp, etd timestamp"
+    )
+    assert [r.work_hour.hour for r in gold.expand_hours(calls).collect()] == [10, 11, 12]
+    assert [r.work_hour.hour for r in gold.expand_hours(calls, max_hours=2).collect()] == [10, 11]
