@@ -118,10 +118,15 @@ def apply_batch(wh: Warehouse, rows: DataFrame, terminals: DataFrame, layouts: D
 
 
 def publish_gold(wh: Warehouse, as_of: dt.date, created_at: dt.datetime = settings.DEFAULT_RUN_CLOCK) -> None:
-    """Rebuild the four gold tables from stored silver."""
+    """Rebuild the four gold tables from stored silver.
+
+    The integrated schedule is partitioned by operating day, so the daily
+    schedule (and any reader of one day) scans only that day's files.
+    """
     silver = wh.table("silver").drop(PARTITION)
-    sink.publish(gold.integrated_schedule(silver, created_at), wh.path("integrated_schedule"))
-    integrated = wh.table("integrated_schedule")
+    integrated_path = wh.path("integrated_schedule")
+    gold.integrated_schedule(silver, created_at).write.mode("overwrite").partitionBy("eta_work_date").parquet(integrated_path)
+    integrated = wh.table("integrated_schedule").select(*gold.INTEGRATED_COLUMNS)
     sink.publish(gold.change_history(integrated, created_at), wh.path("change_history"))
     sink.publish(gold.hourly_workload(integrated, created_at), wh.path("hourly_workload"))
     sink.publish(gold.day_schedule(integrated, as_of, created_at), wh.path("day_schedule"))
@@ -154,7 +159,7 @@ def upsert_current_calls(wh: Warehouse, batch_snapshots: DataFrame, state_in: st
     versions = wh.table(integrated)
     if PARTITION in versions.columns:
         versions = versions.drop(PARTITION)
-    integrated = versions
+    integrated = versions.select(*gold.INTEGRATED_COLUMNS)
     state = wh.read(state_in) if state_in else None
     if state is None:
         merged = gold.latest_versions(integrated)
