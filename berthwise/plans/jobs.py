@@ -29,30 +29,37 @@ FRESHNESS_MOMENT = dt.datetime(2026, 6, 29, 0, 0, 0)
 # --- bronze ---------------------------------------------------------------
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows as bronze: lineage ids, row and file hashes, once per distinct delivered content."""
     return bronze_ops.load_bronze(ScheduleTables(spark, data_dir).rows)
 
 
 def bronze_snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: deliveries, distinct contents, rows of the newest delivery and first-delivery delay."""
     return quality.bronze_snapshot_inventory(ScheduleTables(spark, data_dir).rows)
 
 
 def sample_rows_per_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first two staged rows of each terminal, to check its layout by eye."""
     return quality.sample_rows_per_terminal(ScheduleTables(spark, data_dir).rows, n=2)
 
 
 def duplicate_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged (file, row) pairs delivered more than once, identical or changed."""
     return quality.duplicate_staged_rows(ScheduleTables(spark, data_dir).rows)
 
 
 def snapshot_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of missing hourly snapshots per terminal."""
     return quality.snapshot_delivery_gaps(ScheduleTables(spark, data_dir).rows)
 
 
 def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal, the newest snapshot and delivery and their age at the reference moment."""
     return quality.snapshot_freshness(ScheduleTables(spark, data_dir).rows, FRESHNESS_MOMENT)
 
 
 def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns found in files but not in the terminal's layout, and layout columns missing from files."""
     t = ScheduleTables(spark, data_dir)
     return quality.layout_drift_report(t.rows, t.terminals, t.layouts)
 
@@ -60,94 +67,115 @@ def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- silver ---------------------------------------------------------------
 
 def map_standard_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bronze row's source columns mapped onto the fifteen standard fields as cleaned text."""
     t = ScheduleTables(spark, data_dir)
     return silver_ops.map_standard_fields(t.bronze, t.terminals, t.layouts)
 
 
 def split_packed_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed 'discharge / loading / shift' cells split into three integer counts."""
     t = ScheduleTables(spark, data_dir)
     return silver_ops.split_packed_workload(t.bronze, t.terminals, t.layouts)
 
 
 def parse_schedule_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and parsed eta, etd and closing of every bronze row."""
     t = ScheduleTables(spark, data_dir)
     return silver_ops.parse_schedule_times(t.bronze, t.terminals, t.layouts)
 
 
 def validate_schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity and joined error message of every mapped bronze row."""
     t = ScheduleTables(spark, data_dir)
     return silver_ops.validate_schedule_rows(t.bronze, t.terminals, t.layouts)
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed, validated silver schedule from each snapshot's newest delivery."""
     return ScheduleTables(spark, data_dir).silver
 
 
 def silver_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid silver rows with lineage and error message."""
     return ScheduleTables(spark, data_dir).errors
 
 
 def validity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of silver rows, valid and invalid rows, and logged errors."""
     t = ScheduleTables(spark, data_dir)
     return quality.validity_summary(t.silver, t.errors)
 
 
 def error_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid silver rows per whole error message, most frequent first."""
     return quality.error_frequency(ScheduleTables(spark, data_dir).silver)
 
 
 def missing_identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal, rows whose only failure is a missing berth and vessel name."""
     return quality.missing_identity_counts(ScheduleTables(spark, data_dir).silver)
 
 
 def timestamp_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal, silver rows without a parsed eta, etd or closing."""
     return quality.timestamp_null_audit(ScheduleTables(spark, data_dir).silver)
 
 
 def silver_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal, silver rows and non-null counts of the key columns."""
     return quality.silver_completeness(ScheduleTables(spark, data_dir).silver)
 
 
 # --- gold -----------------------------------------------------------------
 
 def assign_gold_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call identity (gold_key) of every silver row."""
     return gold.assign_gold_keys(ScheduleTables(spark, data_dir).silver)
 
 
 def build_integrated_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every call with durations and the call identity."""
     return ScheduleTables(spark, data_dir).integrated
 
 
 def build_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and changed versions of each call with previous values and one change label."""
     return ScheduleTables(spark, data_dir).history.select(*gold.CHANGE_HISTORY_COLUMNS)
 
 
 def build_hourly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated workload per terminal and clock hour from the newest workable versions."""
     return ScheduleTables(spark, data_dir).hourly
 
 
 def build_day_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest version of each call whose operating day is the report day."""
     t = ScheduleTables(spark, data_dir)
     return gold.day_schedule(t.integrated, DAY_SCHEDULE_DATE, t.run_clock)
 
 
 def daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal and date: busy hours, vessel-hours and summed hourly estimate."""
     return gold.daily_workload(ScheduleTables(spark, data_dir).hourly)
 
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-history rows per change type and label."""
     return gold.change_summary(ScheduleTables(spark, data_dir).history)
 
 
 def gold_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal, integrated rows and rows with times, a vessel name and positive workload."""
     return gold.gold_completeness(ScheduleTables(spark, data_dir).integrated)
 
 
 def ordered_schedule_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integrated schedule sorted for display by terminal and arrival."""
     return gold.ordered_schedule_view(ScheduleTables(spark, data_dir).integrated)
 
 
 def latest_call_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest published version of every call across snapshots and terminals."""
     return ScheduleTables(spark, data_dir).latest.select(*gold.LATEST_COLUMNS)
 
 
@@ -157,76 +185,94 @@ KPI_MOMENT = dt.datetime(2026, 6, 20, 10, 0, 0)
 
 
 def berth_occupancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each berth is occupied per calendar day by the newest workable calls."""
     return reports.berth_occupancy_daily(ScheduleTables(spark, data_dir).workable)
 
 
 def berth_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of calls planned at the same berth at overlapping times."""
     return reports.berth_overlaps(ScheduleTables(spark, data_dir).workable)
 
 
 def carrier_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Container moves per carrier and arrival month from the newest versions."""
     return reports.carrier_monthly_workload(ScheduleTables(spark, data_dir).latest)
 
 
 def peak_hours_per_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest hours of each terminal and date."""
     return reports.peak_hours_per_terminal(ScheduleTables(spark, data_dir).hourly, k=3)
 
 
 def gold_key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty call identities holding the most integrated rows."""
     return reports.gold_key_skew_profile(ScheduleTables(spark, data_dir).integrated, k=20)
 
 
 def change_rate_by_snapshot_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often calls change, by terminal and hour of day of the snapshot."""
     t = ScheduleTables(spark, data_dir)
     return reports.change_rate_by_snapshot_hour(t.integrated, t.history)
 
 
 def closing_lead_time_by_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of cargo cut-off lead time before arrival per terminal."""
     return reports.closing_lead_time_by_terminal(ScheduleTables(spark, data_dir).latest)
 
 
 def call_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of a call with the time range it was current."""
     return reports.call_version_intervals(ScheduleTables(spark, data_dir).history)
 
 
 def operations_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations board counts per terminal at the reference moment."""
     return reports.operations_kpis(ScheduleTables(spark, data_dir).integrated, KPI_MOMENT)
 
 
 def prioritized_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed versions ranked by how disruptive their label is, newest first."""
     return reports.prioritized_changes(ScheduleTables(spark, data_dir).history)
 
 
 def workload_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal and day: port share, peak hour and its share of the day."""
     return reports.workload_concentration(ScheduleTables(spark, data_dir).hourly)
 
 
 def top_vessels_by_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five calls with the most moves per terminal."""
     return reports.top_vessels_by_workload(ScheduleTables(spark, data_dir).latest, k=5)
 
 
 def terminal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls published by more than one terminal, with first and last terminal."""
     return reports.terminal_moves(ScheduleTables(spark, data_dir).integrated)
 
 
 def vanished_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that dropped out of their terminal's schedule before departing."""
     return reports.vanished_calls(ScheduleTables(spark, data_dir).integrated)
 
 
 def eta_slip_per_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each call's arrival moved between its first and last version."""
     return reports.eta_slip_per_call(ScheduleTables(spark, data_dir).integrated)
 
 
 def schedule_reliability_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, calls that kept their first announced arrival within two hours."""
     return reports.schedule_reliability_by_carrier(reports.eta_slip_per_call(ScheduleTables(spark, data_dir).integrated))
 
 
 def versions_per_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per call: observations, distinct contents, history rows, first and last seen."""
     t = ScheduleTables(spark, data_dir)
     return reports.versions_per_call(t.integrated, t.history)
 
 
 def work_date_rollover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls split into two keys because their arrival crossed the 06:00 day boundary."""
     t = ScheduleTables(spark, data_dir)
     return reports.work_date_rollover_keys(t.integrated, t.workable)
 
@@ -247,6 +293,7 @@ def _warehouse(spark: SparkSession, name: str) -> refresh.Warehouse:
 
 
 def stage_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the landing folder into staged rows, writing staging, manifest and file errors."""
     t = ScheduleTables(spark, data_dir)
     wh = _warehouse(spark, "staging")
     staged = refresh.stage_landing(wh, tables.landing_files(spark, data_dir), t.terminals)
@@ -254,14 +301,17 @@ def stage_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that should be schedules but cannot be staged, with the reason."""
     return _landing(spark, data_dir)[1].errors
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted landing file: terminal, snapshot, row and column counts, names."""
     return _landing(spark, data_dir)[1].manifest
 
 
 def landing_cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw cell grid of every readable landing workbook and HTML file."""
     return landing.cell_grid(tables.landing_files(spark, data_dir))
 
 
@@ -273,6 +323,7 @@ def _loaded(spark: SparkSession, data_dir: str, name: str) -> tuple[ScheduleTabl
 
 
 def replace_corrected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a landing batch: batch snapshots replaced by their newest delivery."""
     t, wh = _loaded(spark, data_dir, "replace")
     staged = refresh.stage_landing(wh, tables.landing_files(spark, data_dir), t.terminals)
     refresh.apply_batch(wh, staged, t.terminals, t.layouts, t.run_clock)
@@ -280,6 +331,7 @@ def replace_corrected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added and removed per snapshot by one landing batch."""
     t, wh = _loaded(spark, data_dir, "compare")
     wh.table("silver").select("snapshot_id", "bronze_row_id", "row_hash").write.parquet(wh.path("silver_before"))
     staged = refresh.stage_landing(wh, tables.landing_files(spark, data_dir), t.terminals)
@@ -288,6 +340,7 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-state table of calls, merged with a landing batch instead of rebuilt."""
     t, wh = _loaded(spark, data_dir, "upsert")
     refresh.publish_gold(wh, REFRESH_DAY, t.run_clock)
     refresh.upsert_current_calls(wh, spark.createDataFrame([], "snapshot_id string"), None, "current_calls_0")
@@ -299,6 +352,7 @@ def upsert_current_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly refresh from landed files to the four gold tables; returns the hourly workload."""
     t, wh = _loaded(spark, data_dir, "refresh")
     files = tables.landing_files(spark, data_dir)
     return refresh.full_refresh(wh, files, t.terminals, t.layouts, REFRESH_DAY, t.run_clock).select(*gold.HOURLY_COLUMNS)
@@ -316,14 +370,17 @@ def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly TEU per terminal from reported periods, latest restatement kept."""
     return _monthly(spark, data_dir)
 
 
 def rollup_fortnight_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported periods spread over months by days, summed to months and years."""
     return volumes.rollup_periods(tables.throughput_history(spark, data_dir))
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly feature table for forecasting: lags, seasonality, indicators, schedule activity."""
     t = ScheduleTables(spark, data_dir)
     return volumes.forecast_features(
         _monthly(spark, data_dir), tables.market_indicators(spark, data_dir), t.latest, t.integrated
@@ -331,14 +388,17 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline forecast repeating the same month of the latest year with data."""
     return volumes.seasonal_naive(_monthly(spark, data_dir), horizon=18).drop("origin")
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal accuracy of the seasonal baseline over the last twelve months."""
     return volumes.seasonal_accuracy(_monthly(spark, data_dir), ACCURACY_START, ACCURACY_END)
 
 
 def forecast_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble forecast 18 months ahead; also writes the forecast and backtest tables."""
     monthly = _monthly(spark, data_dir).cache()
     indicators = tables.market_indicators(spark, data_dir)
     wh = _warehouse(spark, "forecast")
@@ -348,16 +408,19 @@ def forecast_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-split backtest of the ensemble against the seasonal baseline per terminal."""
     monthly = _monthly(spark, data_dir).cache()
     return forecast.backtest(monthly, tables.market_indicators(spark, data_dir), BACKTEST_ORIGIN)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-step forecast feeding each predicted month back as the next lag."""
     session.ensure_checkpoint_dir(spark)
     return forecast.recursive_forecast(_monthly(spark, data_dir), tables.market_indicators(spark, data_dir))
 
 
 def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature importances, coefficients and per-terminal contributions of the models."""
     monthly = _monthly(spark, data_dir).cache()
     indicators = tables.market_indicators(spark, data_dir)
     train = forecast.training_set(monthly, indicators).cache()
@@ -367,20 +430,25 @@ def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate summaries and identities ---------------------------------------
 
 def approx_distinct_calls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct calls per terminal and arrival date (KMV sketch)."""
     return approx.approx_distinct_calls_per_day(ScheduleTables(spark, data_dir).integrated)
 
 
 def approx_stay_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate stay quantiles per terminal from the newest workable calls."""
     return approx.approx_stay_hours_quantiles(ScheduleTables(spark, data_dir).workable)
 
 
 def approx_heavy_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers holding a large share of silver rows, found in one pass."""
     return approx.approx_heavy_carriers(ScheduleTables(spark, data_dir).silver)
 
 
 def resolve_vessel_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voyage codes and vessel names linked into vessel identity groups."""
     return identity.resolve_vessel_identities(ScheduleTables(spark, data_dir).silver)
 
 
 def berth_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle stretches of each berth between consecutive workable calls."""
     return reports.berth_idle_gaps(ScheduleTables(spark, data_dir).workable)
