@@ -404,6 +404,7 @@ def forecast_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "forecast")
     forecast.forecast(monthly, indicators).write.parquet(wh.path("forecast_output"))
     forecast.backtest(monthly, indicators, BACKTEST_ORIGIN).write.parquet(wh.path("forecast_backtest"))
+    forecast.rollup_forecast(wh.table("forecast_output")).write.parquet(wh.path("forecast_rollup"))
     return wh.table("forecast_output")
 
 

@@ -186,3 +186,14 @@ def test_berth_idle_gaps_brute_force(small):
             busy_until = c["etd"] if busy_until is None else max(busy_until, c["etd"])
     got = {(r.terminal_id, r.berth, r.idle_from, r.idle_to, r.next_gold_key) for r in reports.berth_idle_gaps(workable).collect()}
     assert got == want
+
+
+def test_rollup_forecast_sums_years(spark):
+    from berthwise.operators import forecast
+
+    rows = [(1, 1, dt.date(2026, 11, 1), 10.0), (1, 2, dt.date(2026, 12, 1), 20.0), (1, 3, dt.date(2027, 1, 1), 5.0)]
+    df = spark.createDataFrame(rows, "terminal_no long, horizon int, month date, forecast_teu double")
+    got = {(r.grain, r.period_start): r.teu for r in forecast.rollup_forecast(df).collect()}
+    assert got[("year", dt.date(2026, 1, 1))] == 30.0
+    assert got[("year", dt.date(2027, 1, 1))] == 5.0
+    assert got[("month", dt.date(2026, 12, 1))] == 20.0
