@@ -120,12 +120,14 @@ def apply_batch(wh: Warehouse, rows: DataFrame, terminals: DataFrame, layouts: D
 def publish_gold(wh: Warehouse, as_of: dt.date, created_at: dt.datetime = settings.DEFAULT_RUN_CLOCK) -> None:
     """Rebuild the four gold tables from stored silver.
 
-    The integrated schedule is partitioned by operating day, so the daily
-    schedule (and any reader of one day) scans only that day's files.
+    The integrated schedule is sorted by operating day inside each file, so
+    the Parquet row-group statistics let a reader of one day (the daily
+    schedule) skip the other days' row groups, without the many small files
+    a per-day partitioning would write from every task.
     """
     silver = wh.table("silver").drop(PARTITION)
-    integrated_path = wh.path("integrated_schedule")
-    gold.integrated_schedule(silver, created_at).write.mode("overwrite").partitionBy("eta_work_date").parquet(integrated_path)
+    integrated = gold.integrated_schedule(silver, created_at).sortWithinPartitions("eta_work_date")
+    sink.publish(integrated, wh.path("integrated_schedule"))
     integrated = wh.table("integrated_schedule").select(*gold.INTEGRATED_COLUMNS)
     sink.publish(gold.change_history(integrated, created_at), wh.path("change_history"))
     sink.publish(gold.hourly_workload(integrated, created_at), wh.path("hourly_workload"))
