@@ -82,18 +82,31 @@ def terminal_config(terminals: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+_MAPPED = (*settings.STANDARD_FIELDS, settings.PACKED_WORKLOAD)
+
+
+def _key_column(field: str) -> str:
+    return f"_key_{field.lstrip('_')}"
+
+
 def with_config(bronze: DataFrame, terminals: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Attach each row's layout map; rows of unknown terminals get none."""
-    cfg = F.broadcast(terminal_config(terminals, layouts).select("terminal_no", "terminal_name", "field_map"))
-    return bronze.join(cfg, "terminal_no", "left")
+    """Attach each row's source column per standard field; unknown terminals get none.
+
+    The source column of every field is resolved once per terminal in the
+    small configuration table, so each row does one map lookup per field.
+    """
+    cfg = terminal_config(terminals, layouts)
+    keys_ = {_key_column(f): F.try_element_at(F.col("field_map"), F.lit(f)) for f in _MAPPED}
+    cfg = cfg.withColumns(keys_).select("terminal_no", "terminal_name", "field_map", *keys_)
+    return bronze.join(F.broadcast(cfg), "terminal_no", "left")
 
 
 def _source(field: str) -> Column:
-    return F.try_element_at(F.col("fields"), F.try_element_at(F.col("field_map"), F.lit(field)))
+    return F.try_element_at(F.col("fields"), F.col(_key_column(field)))
 
 
 def _has_packed() -> Column:
-    return F.coalesce(F.map_contains_key(F.col("field_map"), F.lit(settings.PACKED_WORKLOAD)), F.lit(False))
+    return F.col(_key_column(settings.PACKED_WORKLOAD)).isNotNull()
 
 
 def mapped_fields(configured: DataFrame) -> DataFrame:
