@@ -27,11 +27,16 @@ PARTITION = "snapshot_date"
 
 
 class Warehouse:
-    """Paths of the pipeline's stored tables below one root folder."""
+    """Paths of the pipeline's stored tables below one root folder.
+
+    ``TABLES`` names the tables the batch refresh writes; the streaming
+    handlers add their own (raw batches, day-partitioned integrated rows,
+    alert and late-file revisions, current-call states).
+    """
 
     TABLES = (
         "staging", "file_manifest", "file_errors", "bronze", "silver", "error_log",
-        "integrated_schedule", "change_history", "hourly_workload", "day_schedule", "current_calls",
+        "integrated_schedule", "change_history", "hourly_workload", "day_schedule",
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
