@@ -197,3 +197,24 @@ def test_rollup_forecast_sums_years(spark):
     assert got[("year", dt.date(2026, 1, 1))] == 30.0
     assert got[("year", dt.date(2027, 1, 1))] == 5.0
     assert got[("month", dt.date(2026, 12, 1))] == 20.0
+
+
+def test_operations_kpis_brute_force(spark, small_dir):
+    from tests import plain_pipeline as plain
+
+    now = dt.datetime(2026, 6, 20, 10, 0)
+    today = now.date()
+    rows = [r.asDict() for r in ScheduleTables(spark, small_dir).integrated.collect()]
+    known = [r for r in rows if r["snapshot_time"] <= now]
+    want = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for r in plain.latest(known):
+        k = want[r["terminal_id"]]
+        k[0] += r["eta_work_date"] == today
+        k[1] += bool(r["eta"] and r["etd"] and r["eta"] <= now < r["etd"])
+        k[2] += bool(r["eta"] and now < r["eta"] <= now + dt.timedelta(hours=2))
+    for h in plain.change_history(known):
+        if h["change_type"] == "CHANGED" and h["snapshot_time"].date() == today and h["terminal_id"] in want:
+            want[h["terminal_id"]][3] += 1
+    got = {r.terminal_id: [r.today_arrivals, r.at_berth, r.arriving_2h, r.today_changes]
+           for r in reports.operations_kpis(ScheduleTables(spark, small_dir).integrated, now).collect()}
+    assert got == dict(want)
