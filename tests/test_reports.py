@@ -218,3 +218,30 @@ def test_operations_kpis_brute_force(spark, small_dir):
     got = {r.terminal_id: [r.today_arrivals, r.at_berth, r.arriving_2h, r.today_changes]
            for r in reports.operations_kpis(ScheduleTables(spark, small_dir).integrated, now).collect()}
     assert got == dict(want)
+
+
+def test_slips_and_moves_brute_force(spark, small_dir):
+    from tests import plain_pipeline as plain
+
+    integ = ScheduleTables(spark, small_dir).integrated
+    rows = [r.asDict() for r in integ.collect()]
+    by_key = collections.defaultdict(list)
+    for r in rows:
+        by_key[r["gold_key"]].append(r)
+    slips, moves = {}, {}
+    for key, versions in by_key.items():
+        versions.sort(key=plain.order_key)
+        timed = [v for v in versions if v["eta"] is not None]
+        if timed:
+            secs = int((timed[-1]["eta"] - timed[0]["eta"]).total_seconds())
+            slips[key] = (timed[0]["eta"], timed[-1]["eta"], plain.round_half_away(secs, 3600),
+                          len({v["eta"] for v in timed}), len(timed), timed[-1]["carrier"], timed[-1]["terminal_id"])
+        if len({v["terminal_id"] for v in versions}) > 1:
+            pairs = [(a, b) for a, b in zip(versions, versions[1:]) if a["terminal_id"] != b["terminal_id"]]
+            moves[key] = (versions[0]["terminal_id"], versions[-1]["terminal_id"], len(pairs), pairs[0][1]["snapshot_id"])
+    got_slips = {r.gold_key: (r.first_eta, r.last_eta, r.slip_hours, r.eta_values, r.observations, r.carrier, r.terminal_id)
+                 for r in reports.eta_slip_per_call(integ).collect()}
+    got_moves = {r.gold_key: (r.first_terminal_id, r.last_terminal_id, r.moves, r.first_move_snapshot_id)
+                 for r in reports.terminal_moves(integ).collect()}
+    assert got_slips == slips
+    assert got_moves == moves
