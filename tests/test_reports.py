@@ -245,3 +245,36 @@ def test_slips_and_moves_brute_force(spark, small_dir):
                  for r in reports.terminal_moves(integ).collect()}
     assert got_slips == slips
     assert got_moves == moves
+
+
+def test_versions_and_vanished_brute_force(spark, small_dir):
+    from tests import plain_pipeline as plain
+
+    t = ScheduleTables(spark, small_dir)
+    rows = [r.asDict() for r in t.integrated.collect()]
+    history = plain.change_history(rows)
+    hist_count = collections.Counter(h["gold_key"] for h in history)
+    by_key = collections.defaultdict(list)
+    for r in rows:
+        by_key[r["gold_key"]].append(r)
+    want_versions = {
+        k: (len(v), len({x["row_hash"] for x in v}), hist_count[k], min(x["snapshot_time"] for x in v),
+            max(x["snapshot_time"] for x in v), len({x["terminal_id"] for x in v}))
+        for k, v in by_key.items()
+    }
+    got_versions = {r.gold_key: (r.observations, r.distinct_hashes, r.history_rows, r.first_snapshot_time,
+                                 r.last_snapshot_time, r.terminals)
+                    for r in reports.versions_per_call(t.integrated, t.history).collect()}
+    assert got_versions == want_versions
+
+    terminal_last = collections.defaultdict(lambda: dt.datetime.min)
+    for r in rows:
+        terminal_last[r["terminal_id"]] = max(terminal_last[r["terminal_id"]], r["snapshot_time"])
+    want_gone = set()
+    for last in plain.latest(rows):
+        end = terminal_last[last["terminal_id"]]
+        if last["snapshot_time"] < end and (last["etd"] is None or last["etd"] > end):
+            want_gone.add((last["gold_key"], last["terminal_id"], last["snapshot_time"], end))
+    got_gone = {(r.gold_key, r.terminal_id, r.last_seen_snapshot_time, r.terminal_last_snapshot_time)
+                for r in reports.vanished_calls(t.integrated).collect()}
+    assert got_gone == want_gone
