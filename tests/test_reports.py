@@ -278,3 +278,32 @@ def test_versions_and_vanished_brute_force(spark, small_dir):
     got_gone = {(r.gold_key, r.terminal_id, r.last_seen_snapshot_time, r.terminal_last_snapshot_time)
                 for r in reports.vanished_calls(t.integrated).collect()}
     assert got_gone == want_gone
+
+
+def test_rollover_and_change_rate_brute_force(spark, small_dir):
+    from tests import plain_pipeline as plain
+
+    t = ScheduleTables(spark, small_dir)
+    rows = [r.asDict() for r in t.integrated.collect()]
+    workable = {r.gold_key for r in t.workable.collect()}
+    strong = {"mother_vessel", "vessel_name", "sun_vessel", "route"}
+    keys = {}
+    for r in rows:
+        if r["gold_key_type"] in strong and r["eta_work_date"] is not None:
+            k = keys.setdefault(r["gold_key"], [r["gold_key"].rsplit("_", 1)[0], r["eta_work_date"], r["snapshot_time"], r["snapshot_time"]])
+            k[2], k[3] = min(k[2], r["snapshot_time"]), max(k[3], r["snapshot_time"])
+    want = set()
+    for old, (ident_o, day_o, _, last_o) in keys.items():
+        for new, (ident_n, day_n, first_n, _) in keys.items():
+            if ident_o == ident_n and abs((day_n - day_o).days) == 1 and last_o < first_n:
+                want.add((ident_o, old, new, old in workable))
+    got = {(r.identity, r.old_key, r.new_key, r.old_in_workload)
+           for r in reports.work_date_rollover_keys(t.integrated, t.workable).collect()}
+    assert got == want
+
+    obs = collections.Counter((r["terminal_id"], r["snapshot_time"].hour) for r in rows)
+    changes = collections.Counter((h["terminal_id"], h["snapshot_time"].hour)
+                                  for h in plain.change_history(rows) if h["change_type"] == "CHANGED")
+    got_rate = {(r.terminal_id, r.hour_of_day): (r.observations, r.changes)
+                for r in reports.change_rate_by_snapshot_hour(t.integrated, t.history).collect()}
+    assert got_rate == {k: (n, changes.get(k, 0)) for k, n in obs.items()}
