@@ -307,3 +307,32 @@ def test_rollover_and_change_rate_brute_force(spark, small_dir):
     got_rate = {(r.terminal_id, r.hour_of_day): (r.observations, r.changes)
                 for r in reports.change_rate_by_snapshot_hour(t.integrated, t.history).collect()}
     assert got_rate == {k: (n, changes.get(k, 0)) for k, n in obs.items()}
+
+
+def test_hourly_rollups_brute_force(spark, small_dir):
+    from berthwise.operators import gold
+
+    hourly = ScheduleTables(spark, small_dir).hourly
+    rows = [r.asDict() for r in hourly.collect()]
+    per_day = collections.defaultdict(list)
+    for r in rows:
+        per_day[(r["terminal_id"], r["work_date"])].append(r)
+    port = collections.defaultdict(float)
+    for (term, day), hours in per_day.items():
+        port[day] += sum(h["estimated_hourly_workload"] for h in hours)
+    conc = {(r.terminal_id, r.work_date): r for r in reports.workload_concentration(hourly).collect()}
+    peaks = collections.defaultdict(list)
+    for r in reports.peak_hours_per_terminal(hourly).collect():
+        peaks[(r.terminal_id, r.work_date)].append((r.rank, r.work_hour))
+    daily = {(r.terminal_id, r.work_date): r for r in gold.daily_workload(hourly).collect()}
+    assert conc.keys() == per_day.keys() == daily.keys()
+    for key, hours in per_day.items():
+        total = sum(h["estimated_hourly_workload"] for h in hours)
+        best = sorted(hours, key=lambda h: (-h["estimated_hourly_workload"], h["work_hour"]))
+        c = conc[key]
+        assert c.terminal_workload == pytest.approx(total)
+        assert c.port_share == pytest.approx(total / port[key[1]])
+        assert c.peak_hour == best[0]["work_hour"]
+        assert sorted(peaks[key]) == [(i + 1, h["work_hour"]) for i, h in enumerate(best[:3])]
+        assert daily[key].hour_rows == len(hours)
+        assert daily[key].vessel_hours == sum(h["vessel_count"] for h in hours)
