@@ -336,3 +336,40 @@ def test_hourly_rollups_brute_force(spark, small_dir):
         assert sorted(peaks[key]) == [(i + 1, h["work_hour"]) for i, h in enumerate(best[:3])]
         assert daily[key].hour_rows == len(hours)
         assert daily[key].vessel_hours == sum(h["vessel_count"] for h in hours)
+
+
+def test_latest_version_reports_brute_force(spark, small_dir):
+    from tests import plain_pipeline as plain
+
+    t = ScheduleTables(spark, small_dir)
+    latest = plain.latest([r.asDict() for r in t.integrated.collect()])
+    lead = collections.defaultdict(list)
+    for r in latest:
+        if r["closing_to_eta_hours"] is not None:
+            lead[r["terminal_id"]].append(r["closing_to_eta_hours"])
+    got = {r.terminal_id: r for r in reports.closing_lead_time_by_terminal(t.latest).collect()}
+    assert got.keys() == lead.keys()
+    for term, values in lead.items():
+        values.sort()
+        n = len(values)
+        g = got[term]
+        assert (g.calls, g.min_hours, g.max_hours) == (n, values[0], values[-1])
+        assert g.median_hours == values[math.ceil(0.5 * n) - 1]
+        assert g.p90_hours == values[math.ceil(0.9 * n) - 1]
+
+    by_term = collections.defaultdict(list)
+    for r in latest:
+        by_term[r["terminal_id"]].append(r)
+    want_top = {(term, i + 1, r["gold_key"]) for term, calls in by_term.items()
+                for i, r in enumerate(sorted(calls, key=lambda c: (-c["total_workload"], c["gold_key"]))[:5])}
+    got_top = {(r.terminal_id, r.rank, r.gold_key) for r in reports.top_vessels_by_workload(t.latest).collect()}
+    assert got_top == want_top
+
+    months = collections.defaultdict(lambda: [0, 0])
+    for r in latest:
+        if r["eta"] is not None:
+            m = months[(r["carrier"], r["eta"].date().replace(day=1))]
+            m[0] += 1
+            m[1] += r["total_workload"]
+    got_months = {(r.carrier, r.month): [r.calls, r.total_workload] for r in reports.carrier_monthly_workload(t.latest).collect()}
+    assert got_months == dict(months)
