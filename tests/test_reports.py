@@ -373,3 +373,25 @@ def test_latest_version_reports_brute_force(spark, small_dir):
             m[1] += r["total_workload"]
     got_months = {(r.carrier, r.month): [r.calls, r.total_workload] for r in reports.carrier_monthly_workload(t.latest).collect()}
     assert got_months == dict(months)
+
+
+def test_skew_profile_and_intervals_brute_force(spark, small_dir):
+    from tests import plain_pipeline as plain
+
+    t = ScheduleTables(spark, small_dir)
+    rows = [r.asDict() for r in t.integrated.collect()]
+    counts = collections.Counter(r["gold_key"] for r in rows)
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = [(r.rank, r.gold_key, r.rows) for r in reports.gold_key_skew_profile(t.integrated).orderBy("rank").collect()]
+    assert got == [(i + 1, k, n) for i, (k, n) in enumerate(top)]
+
+    history = collections.defaultdict(list)
+    for h in plain.change_history(rows):
+        history[h["gold_key"]].append(h)
+    want = {}
+    for versions in history.values():
+        versions.sort(key=plain.order_key)
+        for a, b in zip(versions, versions[1:] + [None]):
+            want[a["bronze_row_id"]] = (a["snapshot_time"], b["snapshot_time"] if b else None)
+    got_iv = {r.bronze_row_id: (r.valid_from, r.valid_to) for r in reports.call_version_intervals(t.history).collect()}
+    assert got_iv == want
