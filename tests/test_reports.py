@@ -395,3 +395,15 @@ def test_skew_profile_and_intervals_brute_force(spark, small_dir):
             want[a["bronze_row_id"]] = (a["snapshot_time"], b["snapshot_time"] if b else None)
     got_iv = {r.bronze_row_id: (r.valid_from, r.valid_to) for r in reports.call_version_intervals(t.history).collect()}
     assert got_iv == want
+
+
+def test_prioritized_changes_brute_force(spark, small_dir):
+    from berthwise import settings
+    from tests import plain_pipeline as plain
+
+    t = ScheduleTables(spark, small_dir)
+    rows = [r.asDict() for r in t.integrated.collect()]
+    want = {h["bronze_row_id"]: settings.CHANGE_LABELS.index(h["change_detail"]) + 1
+            for h in plain.change_history(rows) if h["change_type"] == "CHANGED"}
+    got = {r.bronze_row_id: r.priority for r in reports.prioritized_changes(t.history).collect()}
+    assert got == want
