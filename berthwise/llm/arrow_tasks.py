@@ -24,14 +24,14 @@ def prepare(df: DataFrame) -> None:
 
 
 def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], dict[str, list]], schema: str
+    df: DataFrame, function: Callable[[pa.RecordBatch], dict[str, list]], schema: str | T.StructType
 ) -> DataFrame:
     """``function`` turns each batch into columns (name to values) of ``schema``."""
     return map_stream(df, lambda batches: map(function, batches), schema)
 
 
 def map_stream(
-    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict[str, list]]], schema: str
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict[str, list]]], schema: str | T.StructType
 ) -> DataFrame:
     """Like ``map_batches``, for functions that carry state from batch to batch."""
     prepare(df)

@@ -254,3 +254,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("group_id", "doc_id"), F.lit(True)).alias("kept"),
     )
+
+
+def keep_first_of_groups(documents: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each group of near duplicates, all columns kept.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    """
+    kept = near_duplicates(documents).filter("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    first = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return first.unionByName(documents.filter("doc_id IS NULL"))

@@ -185,3 +185,15 @@ def score_documents(documents: DataFrame, model: LinearModel, features: Features
         score,
         "doc_id long, held_out boolean, score double, predicted int",
     )
+
+
+def filter_documents(documents: DataFrame, model: LinearModel, features: Features, cutoff: float) -> DataFrame:
+    """The rows of ``documents`` that score below ``cutoff``; texts aren't shuffled."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    columns = documents.columns
+
+    def keep(batch: pa.RecordBatch) -> dict[str, list]:
+        low = pa.array([shared.value.score(features(text)) < cutoff for text in batch["text"].to_pylist()], pa.bool_())
+        return {name: batch[name].filter(low) for name in columns}
+
+    return map_batches(documents, keep, documents.schema)

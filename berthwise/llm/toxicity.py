@@ -49,3 +49,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column | N
     apart = F.lit(False) if held_out is None else held_out
     model = ngram_models.train_on(documents, labels, "toxic", ~apart, toxicity_features)
     return ngram_models.score_documents(documents, model, toxicity_features, apart, CUTOFF)
+
+
+def keep_harmless(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that don't count as toxic, all columns kept."""
+    model = ngram_models.train_on(documents, labels, "toxic", F.lit(True), toxicity_features)
+    return ngram_models.filter_documents(documents, model, toxicity_features, CUTOFF)
