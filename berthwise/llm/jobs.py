@@ -61,7 +61,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     tables = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    return quality_rules.apply_quality_rules(*tables).select("doc_id", *quality_rules.RESULT_COLUMNS)
+    return quality_rules.judge_documents(*tables)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

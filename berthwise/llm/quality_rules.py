@@ -10,8 +10,8 @@ takes the one that rejects most labelled bad documents, and the most lenient
 of equals.  Without enough labels no cutoff is admitted and the rule rejects
 nothing.
 
-Everything is made of DataFrame expressions.  Texts are never shuffled; only
-per-document measures of labelled documents are.
+Everything is made of DataFrame expressions.  Texts are never shuffled, only
+their measures are.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from berthwise import session
+
 #: All rules of a stratum together reject at most this share of good documents ...
 FALSE_REJECTIONS = 0.02
 #: ... with at least this probability, over all strata and rules.
@@ -195,33 +197,48 @@ def admitted_cutoffs(
     return strata.select("_stratum", *map(best, CUTOFFS))
 
 
-def apply_quality_rules(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Measures and verdict for every row of ``documents``, all columns kept.
+def _measured(documents: DataFrame, labels: DataFrame, stratum: str) -> tuple[DataFrame, DataFrame]:
+    """Measures of every document without its text, and one row with all cutoffs.
 
-    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed and kept.  Documents below ``MIN_WORDS`` words or with mostly
-    repeated words fail whatever the labels say, so do null and empty texts.
-    A null stratum belongs to the common one.  Repeated rows are judged alike.
+    The measures are stored once: reading every text is the costly part.
     """
-    clash = [c for c in documents.columns if c in RESULT_COLUMNS]
-    measured = text_measures(documents.drop(*clash))
-    known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id").distinct()
-    cutoffs = admitted_cutoffs(
-        text_measures(documents.select("doc_id", "text", stratum).join(known, "doc_id", "left_semi")), labels, stratum
-    )
+    session.ensure_checkpoint_dir(documents.sparkSession)
+    measured = text_measures(documents.select("doc_id", "text", F.col(stratum).alias("_stratum_value"))).drop("text").checkpoint()
+    cutoffs = admitted_cutoffs(measured, labels, "_stratum_value")
     # at most MOST_STRATA + 1 rows: one map from stratum to cutoffs
-    table = cutoffs.agg(
-        F.map_from_entries(F.collect_list(F.struct("_stratum", F.struct(*CUTOFFS).alias("cutoffs")))).alias("_cutoffs")
-    )
+    entries = F.collect_list(F.struct("_stratum", F.struct(*CUTOFFS).alias("cutoffs")))
+    return measured, cutoffs.agg(F.map_from_entries(entries).alias("_cutoffs"))
+
+
+def _judge(measured: DataFrame, table: DataFrame, stratum: str) -> DataFrame:
     own = F.coalesce(F.col("_cutoffs")[F.coalesce(F.col(stratum), F.lit(REST))], F.col("_cutoffs")[REST])
     judged = measured.join(F.broadcast(table)).withColumn("_own", own)
-    rejected = [F.coalesce(ratio > F.col("_own")[name], F.lit(False)) for name, ratio in _ratios().items()]
-    any_rejected = rejected[0]
-    for one in rejected[1:]:
-        any_rejected = any_rejected | one
-    return judged.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~any_rejected}).select(
-        *documents.drop(*clash).columns, *RESULT_COLUMNS
-    )
+    passed = ~base_failed()
+    for name, ratio in _ratios().items():
+        passed = passed & F.coalesce(ratio <= F.col("_own")[name], F.lit(True))
+    return judged.withColumns({"base_failed": base_failed(), "kept": passed})
+
+
+def judge_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """doc_id, measures and verdict for every row of ``documents``.
+
+    The measures are n_words, word_chars, n_symbols, n_dup_lines and
+    n_repeat_words.  ``base_failed`` marks documents below ``MIN_WORDS`` words
+    or with mostly repeated words, which fail whatever the labels say; null and
+    empty texts are among them.  A null stratum belongs to the common one.
+    Repeated rows are judged alike.
+    """
+    return _judge(*_measured(documents, labels, stratum), "_stratum_value").select("doc_id", *RESULT_COLUMNS)
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows of ``documents`` that pass, all columns kept.
+
+    Texts are measured a second time rather than shuffled to meet their verdict.
+    """
+    _, table = _measured(documents, labels, stratum)
+    packed = documents.select("text", stratum, F.struct("*").alias("_row"))
+    return _judge(text_measures(packed), table, stratum).filter("kept").select("_row.*")
 
 
 RESULT_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]

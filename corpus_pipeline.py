@@ -22,8 +22,7 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality_rules.apply_quality_rules(docs, _labels(spark, data_dir))
-    return judged.filter("kept").select(docs.columns)
+    return quality_rules.keep_good(docs, _labels(spark, data_dir))
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
