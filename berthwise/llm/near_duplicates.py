@@ -6,8 +6,8 @@
    and of each bucket's smallest hash only the number of leading zeros and ten
    bits after them are kept.  Empty buckets borrow from full ones.
 3. Four neighbouring registers make a band.  Sets that agree in a band are
-   compared with one member of the band, another one in each band, so a group
-   of any size costs as many comparisons as it has members.
+   compared with the first of them only, so a group of any size costs about as
+   many comparisons as it has members.
 4. Pairs whose similarity, estimated from the registers and corrected for
    chance agreement, comes near the threshold are verified on the full sets.
 5. Bands that still hold several groups are searched once more, each member
@@ -39,17 +39,16 @@ SIMILAR_PERCENT = 75
 BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-BANDS = BUCKETS // 4
 #: Estimates may fall short of the threshold by so many standard deviations.
 DEVIATIONS = 4
 #: Most members that one block of comparisons holds on either side.
 BLOCK = 1024
+#: Bits of the map that tells which texts are worth reading again (8 MB).
+MAP_BITS = 1 << 26
 
 _BUCKET_STARTS = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
 #: For each bucket, the order in which it asks the others for their register.
 _DONORS = np.stack([np.random.default_rng(bucket).permutation(BUCKETS) for bucket in range(BUCKETS)])
-#: Per band, a mask that puts document ids into an order of its own.
-_BAND_ORDERS = np.random.default_rng(1).integers(0, 1 << 62, BANDS).tolist()
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -135,6 +134,26 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
         yield links
 
 
+def _spot(doc_id: str) -> F.Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MAP_BITS))
+
+
+def _bit_map(parts: DataFrame) -> np.ndarray:
+    """One bit for each hashed id in ``parts.b``.
+
+    Its size is fixed.  It saves reading most texts again and shuffling them;
+    ids that share a bit are sorted out by the join that follows.
+    """
+    spots = parts.select(_spot("b").alias("spot"))
+    chunks = spots.groupBy(F.shiftright("spot", 15).alias("chunk")).agg(
+        F.bitmap_construct_agg(F.col("spot").bitwiseAND(32767)).alias("bits")
+    )
+    bits = np.zeros((MAP_BITS >> 15, 4096), np.uint8)
+    for row in chunks.collect():  # at most 2048 rows of 4 KB
+        bits[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Links (src, dst) among ``pairs``, confirmed on the full shingle sets.
 
@@ -142,28 +161,28 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     once to each of them.
     """
     spread = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocks = pairs.join(spread, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block")).checkpoint()
-    wanted = blocks.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    blocks = pairs.join(spread, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
+    members = blocks.select("a", "block", F.lit(True).alias("is_member"), "b")
+    hubs = blocks.select("a", "block", F.lit(False).alias("is_member"), F.col("a").alias("b")).distinct()
+    parts = members.unionByName(hubs).checkpoint()
+    wanted = documents.sparkSession.sparkContext.broadcast(_bit_map(parts))
 
     def shingles(batch: pa.RecordBatch) -> dict[str, list]:
-        return {"doc_id": batch["doc_id"], "shingles": [shingle_set(t, SHINGLE_WORDS).tobytes() for t in batch["text"].to_pylist()]}
+        spots = batch["spot"].to_numpy()
+        chosen = pa.array((wanted.value[spots >> 3] >> (spots & 7) & 1).astype(bool))
+        texts = batch["text"].filter(chosen).to_pylist()
+        return {"b": batch["doc_id"].filter(chosen), "shingles": [shingle_set(t, SHINGLE_WORDS).tobytes() for t in texts]}
 
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = map_batches(texts, shingles, "doc_id long, shingles binary").dropDuplicates(["doc_id"]).checkpoint()
-    members = blocks.join(sets.withColumnRenamed("doc_id", "b"), "b").select("a", "block", F.lit(True).alias("is_member"), "b", "shingles")
-    hubs = blocks.select("a", "block").distinct().join(sets.withColumnRenamed("doc_id", "a"), "a")
-    rows = members.unionByName(hubs.select("a", "block", F.lit(False).alias("is_member"), F.col("a").alias("b"), "shingles"))
+    texts = documents.filter("doc_id IS NOT NULL").select("doc_id", "text", _spot("doc_id").alias("spot"))
+    rows = parts.join(map_batches(texts, shingles, "b long, shingles binary"), "b")
     ordered = rows.repartition("a", "block").sortWithinPartitions("a", "block", "is_member")
     return map_stream(ordered, _verify, "src long, dst long")
 
 
 def _hub_pairs(bands: DataFrame) -> DataFrame:
-    """Each member of a band with the band's hub: its first member in the band's own order."""
-    ranked = bands.withColumn("rank", F.col("doc_id").bitwiseXOR(F.col("order")))
-    hubs = ranked.groupBy("band", "key").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pairs = ranked.join(hubs, ["band", "key"]).filter("rank <> first")
-    hub = F.col("first").bitwiseXOR(F.col("order"))
-    return pairs.select(F.least(hub, "doc_id").alias("a"), F.greatest(hub, "doc_id").alias("b")).distinct()
+    """Each member of a band with the band's hub, its smallest doc_id."""
+    hubs = bands.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return bands.join(hubs, ["band", "key"]).filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
 def _compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
@@ -235,8 +254,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = signatures.filter("doc_id IS NOT NULL AND set_id IS NOT NULL")
     classes = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     sketches = named.join(classes, "set_id").filter("doc_id = first_id").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands").checkpoint()
-    orders = F.array(*map(F.lit, _BAND_ORDERS))
-    bands = sketches.select("doc_id", F.posexplode("bands").alias("band", "key")).withColumn("order", orders[F.col("band")])
+    bands = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))
 
     links = _verified(_estimated(_hub_pairs(bands), sketches), documents).checkpoint()
     components = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("group_id", "component")
