@@ -41,8 +41,10 @@ BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 #: Estimates may fall short of the threshold by so many standard deviations.
 DEVIATIONS = 4
-#: Most members that one block of comparisons holds on either side.
+#: Most sketches that one block of comparisons holds on either side.
 BLOCK = 1024
+#: About as many full sets are held on either side when pairs are verified.
+CELL = 256
 #: Bits of the map that tells which texts are worth reading again (8 MB).
 MAP_BITS = 1 << 26
 
@@ -78,12 +80,13 @@ def chance_agreement(size: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def may_be_similar(agreeing: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether the estimated similarity is within reach of the threshold."""
+    """Whether the sizes allow the threshold and the estimated similarity comes near it."""
     chance = chance_agreement(size, other)
     estimate = (agreeing - chance) / (1 - chance)
     threshold = SIMILAR_PERCENT / 100
     filled = BUCKETS * (1 - (1 - 1 / BUCKETS) ** np.minimum(size, other))
-    return estimate >= threshold - DEVIATIONS * np.sqrt(threshold * (1 - threshold) / filled)
+    near = estimate >= threshold - DEVIATIONS * np.sqrt(threshold * (1 - threshold) / filled)
+    return near & (np.minimum(size, other) >= threshold * np.maximum(size, other))
 
 
 def _sketch(batch: pa.RecordBatch) -> dict[str, list]:
@@ -117,18 +120,18 @@ def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
-    """Each block starts with its hub's set; compare the sets that follow with it."""
-    hub, hub_set = None, np.empty(0, np.uint64)
+    """Each cell starts with the sets it needs; its pairs (a, b) follow."""
+    current, sets = None, {}
     for batch in batches:
         links: dict[str, list] = {"src": [], "dst": []}
-        for a, block, is_member, b, data in zip(*(batch[c].to_pylist() for c in ("a", "block", "is_member", "b", "shingles"))):
-            shingles = np.frombuffer(data, np.uint64)
-            if not is_member:
-                hub, hub_set = (a, block), shingles
+        for *cell, a, b, data in zip(*(batch[c].to_pylist() for c in ("row", "column", "a", "b", "shingles"))):
+            if cell != current:
+                current, sets = cell, {}
+            if a is None:
+                sets[b] = np.frombuffer(data, np.uint64)
                 continue
-            assert hub == (a, block)
-            shared = len(np.intersect1d(hub_set, shingles, assume_unique=True))
-            if 100 * shared >= SIMILAR_PERCENT * (len(hub_set) + len(shingles) - shared):
+            shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if 100 * shared >= SIMILAR_PERCENT * (len(sets[a]) + len(sets[b]) - shared):
                 links["src"].append(a)
                 links["dst"].append(b)
         yield links
@@ -154,17 +157,26 @@ def _bit_map(parts: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def _by_hub(pairs: DataFrame) -> DataFrame:
+    """Cells for pairs with common first members: one row of cells for each of them."""
+    spread = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / CELL).alias("columns"))
+    return pairs.join(spread, "a").select("a", "b", F.col("a").alias("row"), F.pmod(F.xxhash64("b"), "columns").alias("column"))
+
+
+def _by_grid(pairs: DataFrame) -> DataFrame:
+    """Cells for pairs that are dense among some documents: a square of hashed ids."""
+    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().count()
+    side = F.lit(-(-members // CELL))
+    return pairs.select("a", "b", F.pmod(F.xxhash64("a"), side).alias("row"), F.pmod(F.xxhash64("b"), side).alias("column"))
+
+
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links (src, dst) among ``pairs``, confirmed on the full shingle sets.
+    """Links (src, dst) among pairs dealt to cells, confirmed on the full shingle sets.
 
-    A document with many partners is spread over blocks, and its set is sent
-    once to each of them.
+    A set is sent once to each cell that needs it, not to each pair.
     """
-    spread = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocks = pairs.join(spread, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
-    members = blocks.select("a", "block", F.lit(True).alias("is_member"), "b")
-    hubs = blocks.select("a", "block", F.lit(False).alias("is_member"), F.col("a").alias("b")).distinct()
-    parts = members.unionByName(hubs).checkpoint()
+    pairs = pairs.checkpoint()
+    parts = pairs.select("row", "column", F.explode(F.array("a", "b")).alias("b")).distinct()
     wanted = documents.sparkSession.sparkContext.broadcast(_bit_map(parts))
 
     def shingles(batch: pa.RecordBatch) -> dict[str, list]:
@@ -174,8 +186,11 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         return {"b": batch["doc_id"].filter(chosen), "shingles": [shingle_set(t, SHINGLE_WORDS).tobytes() for t in texts]}
 
     texts = documents.filter("doc_id IS NOT NULL").select("doc_id", "text", _spot("doc_id").alias("spot"))
-    rows = parts.join(map_batches(texts, shingles, "b long, shingles binary"), "b")
-    ordered = rows.repartition("a", "block").sortWithinPartitions("a", "block", "is_member")
+    sets = parts.join(map_batches(texts, shingles, "b long, shingles binary"), "b")
+    rows = sets.select("row", "column", F.lit(None).cast("long").alias("a"), "b", "shingles").unionByName(
+        pairs.withColumn("shingles", F.lit(None).cast("binary"))
+    )
+    ordered = rows.repartition("row", "column").sortWithinPartitions("row", "column", F.asc_nulls_first("a"))
     return map_stream(ordered, _verify, "src long, dst long")
 
 
@@ -193,11 +208,15 @@ def _compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list
     def compare() -> dict[str, list]:
         found: dict[str, list] = {"a": [], "b": []}
         if strays and others:
+            band = current[0]
             ids, sizes, components = (np.array([row[i] for row in others]) for i in range(3))
             matrix = np.array([row[3] for row in others], np.int64).view(np.uint16)
             for doc_id, size, component, bands in strays:
                 agreeing = (matrix == np.array(bands, np.int64).view(np.uint16)).mean(1)
-                for other in ids[(components != component) & may_be_similar(agreeing, sizes, np.float64(size))].tolist():
+                # a pair that shares several bands belongs to the first of them
+                first = (matrix.view(np.int64) == np.array(bands, np.int64)).argmax(1) == band
+                chosen = first & (components != component) & may_be_similar(agreeing, sizes, np.float64(size))
+                for other in ids[chosen].tolist():
                     found["a"].append(min(doc_id, other))
                     found["b"].append(max(doc_id, other))
         return found
@@ -256,11 +275,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = named.join(classes, "set_id").filter("doc_id = first_id").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands").checkpoint()
     bands = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))
 
-    links = _verified(_estimated(_hub_pairs(bands), sketches), documents).checkpoint()
+    links = _verified(_by_hub(_estimated(_hub_pairs(bands), sketches).checkpoint()), documents).checkpoint()
     components = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("group_id", "component")
     rest = _remaining_pairs(bands, sketches, components).checkpoint()
     if not rest.isEmpty():
-        more = _verified(rest, documents)
+        more = _verified(_by_grid(rest), documents)
         components = connected_components(links.unionByName(more)).withColumnRenamed("node", "doc_id").withColumnRenamed("group_id", "component")
 
     groups = classes.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
