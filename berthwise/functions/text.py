@@ -28,8 +28,16 @@ def sanitize_name(col: Column) -> Column:
 
 
 def sanitize_keys(fields: Column) -> Column:
-    """Sanitize every key of a field map, keeping entry order and values."""
-    return F.transform_keys(fields, lambda k, v: sanitize_name(k))
+    """Sanitize every key of a field map, keeping entry order and values.
+
+    Keys that become equal get their position as a suffix, except the first.
+    """
+    names = F.transform(F.map_keys(fields), sanitize_name)
+    unique = F.transform(
+        names, lambda name, i: F.when(F.array_position(names, name) == i + 1, name).otherwise(F.concat(name, F.lit("_"), i + 1))
+    )
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.map_from_arrays(F.when(repeats, unique).otherwise(names), F.map_values(fields))
 
 
 def strip_ws(col: Column) -> Column:

@@ -1,50 +1,27 @@
 """Approximate summaries that stay cheap at very large scale.
 
-* distinct calls per terminal and day with a k-minimum-values sketch: the
-  ``k`` smallest key hashes of each group survive (cut per map task before
-  the shuffle), which is exact up to ``k`` distinct calls and has a relative
-  error of about ``1 / sqrt(k)`` beyond;
+* distinct calls per terminal and day with a theta sketch, which combines
+  before the shuffle;
 * stay-length quantiles with Spark's Greenwald-Khanna summaries
   (``percentile_approx``), which return values that occur in the data;
-* heavy carriers with a one-pass, mergeable frequent-items summary: every
-  partition keeps only the carriers above its share threshold, so at most
-  ``1 / error`` counters per partition reach the shuffle.
+* heavy carriers by their counts, which combine before the shuffle too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_TWO_64 = float(2**64)
-_TWO_63 = float(2**63)
 
+#: Sketches hold 2^15 hashes: exact below that, about 0.6 % off beyond.
+SKETCH_BITS = 15
 
-def kmv_distinct(df: DataFrame, group: list[str], value: str, k: int = 4096) -> DataFrame:
-    """Estimated distinct ``value`` count per group from the k smallest hashes.
-
-    Hashes are 64-bit xxhash values mapped to [0, 1).  A group with fewer
-    than ``k`` distinct hashes is counted exactly; otherwise the estimate is
-    ``(k - 1) / u_k`` with ``u_k`` the k-th smallest normalised hash.
-    """
-    hashed = df.select(*group, F.xxhash64(value).alias("_h")).distinct()
-    w = Window.partitionBy(*group).orderBy("_h")
-    smallest = hashed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
-    per = smallest.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.max("_h").alias("_kth"))
-    u_k = (F.col("_kth").cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)
-    estimate = F.when(F.col("_n") < k, F.col("_n").cast("double")).otherwise(F.lit(float(k - 1)) / u_k)
-    return per.select(*group, estimate.alias("approx_distinct"))
 
-
-def approx_distinct_calls_per_day(integrated: DataFrame, k: int = 4096) -> DataFrame:
+def approx_distinct_calls_per_day(integrated: DataFrame) -> DataFrame:
     """Estimated distinct calls per terminal and arrival date."""
-    rows = integrated.filter(F.col("eta_date").isNotNull())
-    est = kmv_distinct(rows, ["terminal_id", "eta_date"], "gold_key", k)
-    return est.withColumnRenamed("approx_distinct", "approx_calls")
+    sketch = F.theta_sketch_agg("gold_key", SKETCH_BITS)
+    return integrated.filter(F.col("eta_date").isNotNull()).groupBy("terminal_id", "eta_date").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("approx_calls")
+    )
 
 
 def approx_stay_hours_quantiles(workable: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -57,47 +34,9 @@ def approx_stay_hours_quantiles(workable: DataFrame, accuracy: int = 10000) -> D
     return per.select("terminal_id", "calls", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("carrier", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _partition_summary(error: float):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            vc = batch["carrier"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            total += len(batch)
-        if counts is None:
-            yield pd.DataFrame({"carrier": [], "count": [], "is_total": []})
-            return
-        kept = counts[counts > total * error]
-        carriers = [None if pd.isna(c) else c for c in kept.index]
-        out = pd.DataFrame({"carrier": carriers, "count": kept.astype("int64").values, "is_total": False})
-        yield pd.concat([out, pd.DataFrame({"carrier": [None], "count": [total], "is_total": [True]})])
-
-    return summarise
-
-
-def approx_heavy_carriers(silver: DataFrame, min_share: float = 0.05, error: float = 0.001) -> DataFrame:
-    """Carriers holding at least about ``min_share`` of all rows, in one pass.
-
-    Each partition counts its carriers and keeps those above ``error`` of
-    its rows; dropping the rest undercounts any carrier by at most ``error``
-    of all rows, so the reported share is within ``error`` of the truth.  A
-    null carrier counts as a carrier of its own.
-    """
-    summaries = silver.select(F.col("carrier").cast("string").alias("carrier")).mapInPandas(
-        _partition_summary(error), _SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("is_total", "carrier").agg(F.sum("count").alias("count"))
-    total = F.broadcast(merged.filter("is_total").agg(F.sum("count").alias("_all")).withColumn("_one", F.lit(1)))
-    shares = merged.filter(~F.col("is_total")).withColumn("_one", F.lit(1)).join(total, "_one")
-    shares = shares.withColumn("approx_share", F.col("count") / F.col("_all"))
+def approx_heavy_carriers(silver: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Carriers holding at least ``min_share`` of all rows; null is a carrier of its own."""
+    counts = silver.groupBy("carrier").count()
+    total = F.broadcast(counts.agg(F.sum("count").alias("_all")))  # one row
+    shares = counts.join(total).withColumn("approx_share", F.col("count") / F.col("_all"))
     return shares.filter(F.col("approx_share") >= min_share).select("carrier", "approx_share")

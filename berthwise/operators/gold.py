@@ -188,7 +188,7 @@ def integrated_schedule(silver: DataFrame, created_at: dt.datetime | Column = se
     ``is_valid`` flag travels along for callers that want to filter).
     """
     eta, etd, closing = F.col("eta"), F.col("etd"), F.col("closing")
-    total = sum(F.coalesce(F.col(c), F.lit(0)) for c in settings.COUNT_FIELDS).cast("int")
+    total = sum(F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in settings.COUNT_FIELDS).try_cast("int")
     df = with_gold_keys(silver).withColumns(
         {
             "total_workload": total,
@@ -281,19 +281,19 @@ def workable_calls(integrated: DataFrame) -> DataFrame:
     return workable(latest_versions(integrated))
 
 
-def expand_hours(calls: DataFrame, start: str = "eta", end: str = "etd", max_hours: int | None = None) -> DataFrame:
+def expand_hours(calls: DataFrame, start: str = "eta", end: str = "etd") -> DataFrame:
     """One row per clock hour touched, from the hour of start to that of end.
 
-    ``max_hours`` (off by default) keeps only the first hours of very long
-    stays, for callers that prefer to bound the expansion of mistyped
-    departure dates; the published workload uses every hour.
+    Days are expanded before hours, so no row ever holds all hours of a stay;
+    a departure mistyped by centuries has very many.
     """
-    first = hour_floor(F.col(start))
-    last = hour_floor(F.col(end))
-    if max_hours is not None:
-        last = F.least(last, first + F.make_dt_interval(hours=F.lit(int(max_hours) - 1)))
-    hours = F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
-    return calls.withColumn("work_hour", F.explode(hours))
+    first, last = hour_floor(F.col(start)), hour_floor(F.col(end))
+    days = calls.withColumn("_day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
+    midnight = F.col("_day").cast("timestamp")
+    hours = F.sequence(
+        F.greatest(first, midnight), F.least(last, midnight + F.expr("INTERVAL 23 HOURS")), F.expr("INTERVAL 1 HOUR")
+    )
+    return days.withColumn("work_hour", F.explode(hours)).drop("_day")
 
 
 def _sorted_list(col: str) -> Column:

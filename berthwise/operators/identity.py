@@ -48,19 +48,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(mins.select("src", F.col("_m").alias("dst")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal edge lists, and all but certain to differ for others."""
+    mixed = F.xxhash64("src", "dst")
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(mixed), F.sum(F.shiftright(mixed, 24))).first()
+    return tuple(row)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node in ``edges`` (src, dst): (node, component min)."""
     session.ensure_checkpoint_dir(edges.sparkSession)
     current = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
-        large = _undirected(_large_star(current)).checkpoint()
-        small = _undirected(_small_star(large)).checkpoint()
-        changed = not small.exceptAll(current).isEmpty() or not current.exceptAll(small).isEmpty()
-        current = small
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, after = None, _fingerprint(current)
+    while after != before:
+        current = _undirected(_small_star(_undirected(_large_star(current)).checkpoint())).checkpoint()
+        before, after = after, _fingerprint(current)
     labels = current.groupBy("src").agg(F.min("dst").alias("_m"))
     return labels.select(F.col("src").alias("node"), F.least("src", "_m").alias("group_id"))
 

@@ -360,7 +360,7 @@ def work_date_rollover_keys(integrated: DataFrame, workable: DataFrame) -> DataF
         F.first("eta_work_date").alias("work_date"),
         F.min("snapshot_time").alias("first_time"),
         F.max("snapshot_time").alias("last_time"),
-    ).withColumn("identity", F.regexp_extract("gold_key", r"^(.*)_[^_]*$", 1))
+    ).withColumn("identity", F.regexp_extract("gold_key", r"(?s)^(.*)_[^_]*$", 1))
     old = keys.select(
         "identity", F.col("gold_key").alias("old_key"), F.col("work_date").alias("old_date"),
         F.col("last_time").alias("old_last_snapshot_time"),

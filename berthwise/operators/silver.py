@@ -183,7 +183,7 @@ def to_silver(checked: DataFrame, parsed_at: dt.datetime | Column) -> DataFrame:
     stamp = parsed_at if isinstance(parsed_at, Column) else F.lit(parsed_at).cast("timestamp")
     eta = F.col("eta")
     work_day = work_date(eta)
-    total = sum(F.coalesce(F.col(c), F.lit(0)) for c in settings.COUNT_FIELDS).cast("int")
+    total = sum(F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in settings.COUNT_FIELDS).try_cast("int")
     derived = checked.withColumns(
         {
             "source_file_path": F.concat(F.lit("/raw/"), F.col("terminal_id"), F.lit("/"), F.col("source_file_name")),

@@ -105,7 +105,10 @@ def stage_landing(wh: Warehouse, files: DataFrame, terminals: DataFrame, folder:
     sink.replace_partitions(batch.manifest, wh.path("file_manifest"), ["file_name"])
     sink.replace_partitions(batch.errors, wh.path("file_errors"), ["file_name"])
     names = batch.manifest.select("file_name")
-    stored = wh.table("staging").join(F.broadcast(names), "file_name", "left_semi")
+    staging = wh.read("staging")
+    if staging is None:  # no file was readable, in this batch or before
+        return staged.select("file_name", F.col("row_no").cast("int").alias("row_no"), "fields", "staged_at")
+    stored = staging.join(F.broadcast(names), "file_name", "left_semi")
     return stored.select("file_name", F.col("row_no").cast("int").alias("row_no"), "fields", "staged_at")
 
 
@@ -116,6 +119,8 @@ def apply_batch(wh: Warehouse, rows: DataFrame, terminals: DataFrame, layouts: D
     Returns the ids of the snapshots present in the batch.
     """
     append_bronze(wh, rows)
+    if wh.read("bronze") is None:  # nothing has ever been readable
+        return bronze_ops.with_lineage(rows).select("snapshot_id").distinct()
     batch_snaps = bronze_ops.with_lineage(rows).select("snapshot_id", "snapshot_time").distinct()
     days = _with_day(batch_snaps).select(PARTITION).distinct()
     rebuild_silver_days(wh, days, terminals, layouts, parsed_at)

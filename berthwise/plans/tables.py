@@ -5,14 +5,12 @@
 workload, and Spark optimises it as one query.  Nothing is computed until a
 caller runs an action on the returned DataFrame.
 
-Many reports read the silver or integrated layer more than once (a table and
-its change history, a key summary and its pairs).  Each branch prunes other
-columns, so Spark cannot reuse one branch's shuffle for the other; the two
-layers are therefore persisted (memory, spilling to disk) the first time an
-action computes them.  Spark's cache matches identical plans, so reports on
-the same folder share one cached copy, and a lost executor's blocks are
-recomputed from lineage.  A deployment that stores gold tables
-(:mod:`berthwise.plans.refresh`) reads those instead.
+Layers are not cached, so a report computes only the rows and columns it asks
+for.  The exception is the change history, which compares each version with the
+one before and so reads the integrated schedule several times; it works on a
+persisted copy (memory, spilling to disk; lost blocks are recomputed).  A
+deployment that stores gold tables (:mod:`berthwise.plans.refresh`) reads those
+instead.
 """
 
 from __future__ import annotations
@@ -56,8 +54,7 @@ class ScheduleTables:
 
     @cached_property
     def silver(self) -> DataFrame:
-        built = silver_ops.build_silver(self.bronze, self.terminals, self.layouts, self.run_clock)
-        return built.persist(StorageLevel.MEMORY_AND_DISK)
+        return silver_ops.build_silver(self.bronze, self.terminals, self.layouts, self.run_clock)
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -65,13 +62,13 @@ class ScheduleTables:
 
     @cached_property
     def integrated(self) -> DataFrame:
-        built = gold.integrated_schedule(self.silver, self.run_clock)
-        return built.persist(StorageLevel.MEMORY_AND_DISK)
+        return gold.integrated_schedule(self.silver, self.run_clock)
 
     @cached_property
     def history(self) -> DataFrame:
         """Change history with ``snapshot_time`` kept for reports."""
-        return gold.change_history_rows(self.integrated, self.run_clock)
+        versions = self.integrated.persist(StorageLevel.MEMORY_AND_DISK)
+        return gold.change_history_rows(versions, self.run_clock)
 
     @cached_property
     def latest(self) -> DataFrame:

@@ -202,4 +202,18 @@ def test_expand_hours_bounds(spark):
         [(dt.datetime(2026, 6, 1, 10, 30), dt.datetime(2026, 6, 1, 12, 30))], "eta timestamp, etd timestamp"
     )
     assert [r.work_hour.hour for r in gold.expand_hours(calls).collect()] == [10, 11, 12]
-    assert [r.work_hour.hour for r in gold.expand_hours(calls, max_hours=2).collect()] == [10, 11]
+
+
+def test_dirty_names_and_counts_do_not_stop_the_load(spark):
+    """Made-up headers that become equal, and a stay of a hundred years."""
+    import datetime as dt
+
+    from berthwise.functions import text
+    from berthwise.operators import gold
+
+    row = spark.sql("SELECT map('A B', '1', 'A_B', '2', 'c', '3') AS f").select(text.sanitize_keys(F.col("f")).alias("f")).first()
+    assert row.f == {"A_B": "1", "A_B_2": "2", "c": "3"}
+    calls = spark.createDataFrame([(dt.datetime(2026, 1, 1, 10, 30), dt.datetime(2126, 1, 1, 9, 5))], "eta timestamp, etd timestamp")
+    hours = gold.expand_hours(calls).agg(F.count("*").alias("n"), F.countDistinct("work_hour").alias("d"), F.min("work_hour").alias("a"), F.max("work_hour").alias("b")).first()
+    assert hours.n == hours.d == 36524 * 24
+    assert (hours.a, hours.b) == (dt.datetime(2026, 1, 1, 10), dt.datetime(2126, 1, 1, 9))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from berthwise.sources import decoders
 from berthwise import session
 from berthwise.operators import bronze, silver
 from berthwise.plans import jobs, refresh
@@ -103,3 +104,36 @@ def test_refresh_twice_changes_nothing(spark, small_dir):
     assert {n: wh.table(n).count() for n in counts1} == counts1
     batch_hourly = jobs.full_refresh(spark, small_dir)
     assert sorted(batch_hourly.collect()) == snap1
+
+
+def _workbook(rows: str, styles: str = "") -> bytes:
+    import io
+    import zipfile
+
+    space = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as book:
+        book.writestr("xl/worksheets/sheet1.xml", f"<worksheet {space}><sheetData>{rows}</sheetData></worksheet>")
+        book.writestr("xl/styles.xml", f"<styleSheet {space}>{styles}</styleSheet>")
+    return buffer.getvalue()
+
+
+def test_workbooks_keep_omitted_rows_and_show_dates():
+    """A made-up sheet without its second row, with a date cell and a formatted number."""
+    styles = (
+        '<numFmts><numFmt numFmtId="170" formatCode="yyyy-mm-dd hh:mm"/><numFmt numFmtId="171" formatCode="#,##0"/></numFmts>'
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>'
+    )
+    rows = '<row r="1"><c r="A1"><v>7</v></c></row><row r="3"><c r="A3" s="1"><v>46174.5</v></c><c r="B3" s="2"><v>1200</v></c></row>'
+    assert decoders.xlsx_rows(_workbook(rows, styles)) == [["7"], [], ["2026-06-01 12:00:00", "1200"]]
+
+
+def test_merged_table_cells_repeat_their_text():
+    html = b"<table><tr><td rowspan=2>A</td><td>1</td><td colspan=2></td></tr><tr><td>2</td><td>x</td><td>y</td></tr><tr><td>B</td></tr></table>"
+    assert [cells for cells, _ in decoders.html_rows(html)] == [["A", "1", None, None], ["A", "2", "x", "y"], ["B"]]
+
+
+def test_columns_right_of_the_header_are_kept():
+    rows = '<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2"><v>2</v></c><c r="C2"><v>3</v></c></row>'
+    names, data = decoders.records(_workbook(rows), "xlsx", "header_row", 0)
+    assert names == ["1", "Unnamed: 1", "Unnamed: 2"] and data == [["2", None, "3"]]

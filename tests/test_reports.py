@@ -149,10 +149,11 @@ def test_approximations_within_bounds(spark, small_dir):
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n + 1
 
 
-def test_kmv_estimates_large_groups(spark):
-    df = spark.range(60000).select(F.lit("g").alias("g"), (F.col("id") % 30000).cast("string").alias("v"))
-    est = approx.kmv_distinct(df, ["g"], "v", k=4096).first().approx_distinct
-    assert abs(est - 30000) / 30000 < 0.06
+def test_distinct_calls_of_large_groups_are_close(spark):
+    rows = spark.range(300_000).select(
+        F.lit("t").alias("terminal_id"), F.current_date().alias("eta_date"), (F.col("id") % 150_000).cast("string").alias("gold_key")
+    )
+    assert abs(approx.approx_distinct_calls_per_day(rows).first().approx_calls - 150_000) < 0.05 * 150_000
 
 
 def test_change_labels_and_priorities(spark, small_dir):
