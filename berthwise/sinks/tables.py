@@ -8,8 +8,9 @@ made safe to repeat:
   overwrite, so only the partitions present in the batch are rewritten;
 * published tables are overwritten in full.
 
-Spark commits a write only when all its tasks finish, so a lost executor or
-a stopped run leaves the previous state readable, and a rerun converges.
+Spark commits a write only when all its tasks finish, and a rerun converges.  A
+published table is deleted before its new version is written, so after a stopped
+run it is missing until the next one.
 """
 
 from __future__ import annotations
