@@ -42,16 +42,13 @@ CUTOFFS = {
     "exclamations_per_word": [0.05, 0.1, 0.2, 0.5],
 }
 
-_BLANKS = " \t\n\x0b\f\r"
 _BLANK_RUN = r"[\x20\x09-\x0D]+"
+_NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
-def _count_chars(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
-
-
-def _without(text: Column, pattern: str) -> Column:
-    return F.length(F.regexp_replace(text, pattern, ""))
+def _count_chars(text: Column, pattern: str) -> Column:
+    """Characters inside matches of ``pattern``."""
+    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
 def _not_copied(value: Column) -> Column:
@@ -75,7 +72,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
     split = documents.withColumns(
         {
             "_words": F.array_remove(F.split(text, _BLANK_RUN), ""),
-            "_lines": F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, _BLANKS, "")) > 0),
+            "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_BLANK)),
         }
     )
     windows = split.withColumn(
@@ -108,13 +105,13 @@ def text_measures(documents: DataFrame) -> DataFrame:
     return repeated.withColumns(
         {
             "n_words": _not_copied(F.size("_words").cast("long")),
-            "word_chars": F.length(F.translate(text, _BLANKS, "")).cast("long"),
-            "n_symbols": _count_chars(text, "#*$%&|<>").cast("long"),
+            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+            "n_symbols": _count_chars(text, "[#*$%&|<>]+").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": F.coalesce(F.size(covered), F.lit(0)).cast("long"),
             "_n_lines": F.size("_lines"),
-            "_capitals": F.length(text) - _without(text, r"\p{Lu}+"),
-            "_exclamations": _count_chars(text, "!"),
+            "_capitals": _count_chars(text, r"\p{Lu}+"),
+            "_exclamations": _count_chars(text, "!+"),
         }
     ).drop("_words", "_lines", "_windows", "_repeated")
 
