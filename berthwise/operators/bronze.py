@@ -107,11 +107,7 @@ def bronze_rows(rows: DataFrame) -> DataFrame:
     Of the deliveries of one snapshot with equal content, only the earliest
     is kept.
     """
-    hashed = delivery_rows(rows)
-    stamp = F.struct("staged_at", "file_name")
-    earliest = F.min(stamp).over(Window.partitionBy("snapshot_id", "file_hash"))
-    kept = hashed.withColumn("_earliest", earliest).filter(stamp == F.col("_earliest"))
-    return kept.select(
+    named = delivery_rows(rows).select(
         "terminal_no",
         "terminal_id",
         "snapshot_id",
@@ -124,6 +120,14 @@ def bronze_rows(rows: DataFrame) -> DataFrame:
         F.col("staged_at").alias("ingested_at"),
         "bronze_row_id",
     )
+    return earliest_of_equal(named)
+
+
+def earliest_of_equal(bronze: DataFrame) -> DataFrame:
+    """Of each snapshot's deliveries with equal content, only the earliest."""
+    stamp = F.struct("ingested_at", "source_file_name")
+    earliest = F.min(stamp).over(Window.partitionBy("snapshot_id", "file_hash"))
+    return bronze.withColumn("_earliest", earliest).filter(stamp == F.col("_earliest")).drop("_earliest")
 
 
 def load_bronze(rows: DataFrame) -> DataFrame:

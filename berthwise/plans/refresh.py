@@ -2,11 +2,11 @@
 
 A :class:`Warehouse` is a folder of Parquet tables on shared storage.
 Bronze and silver are partitioned by ``snapshot_date`` (the calendar day of
-the snapshot hour), so a batch rewrites only the days it touches: silver for
-those days is rebuilt from bronze, which holds every delivery ever received,
-and replaces them with a dynamic partition overwrite.  A day's silver is a
-pure function of that day's bronze, so reruns and restarts converge to the
-same tables.
+the snapshot hour), so a batch rewrites only the days it touches.  Within them
+the silver of the batch's snapshots is rebuilt from bronze, which holds every
+delivery ever received, and the rows of other snapshots are carried over as
+they are.  A snapshot's silver is a pure function of its bronze, so reruns and
+restarts converge to the same tables.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthwise import session, settings
+from berthwise.functions import keys
 from berthwise.operators import bronze as bronze_ops
 from berthwise.operators import gold
 from berthwise.operators import silver as silver_ops
@@ -66,27 +67,46 @@ def append_bronze(wh: Warehouse, rows: DataFrame) -> int:
     return sink.append_new(fresh, wh.path("bronze"), ["snapshot_id", "file_hash"], [PARTITION])
 
 
-def rebuild_silver_days(wh: Warehouse, days: DataFrame, terminals: DataFrame, layouts: DataFrame,
-                        parsed_at: dt.datetime) -> DataFrame:
-    """Rebuild silver for the given snapshot days from bronze and store it.
+def rebuild_bronze(wh: Warehouse, rows: DataFrame) -> None:
+    """Replace the bronze of whole snapshots by what ``rows`` make of it.
 
-    Returns the rebuilt silver rows (read back from storage).
+    ``rows`` are all staged rows received so far for these snapshots, in any
+    number of parts.  Deliveries that reached bronze in another way stay.
     """
-    bronze = wh.table("bronze")
-    affected = bronze.join(F.broadcast(days.select(PARTITION).distinct()), PARTITION, "left_semi")
-    rebuilt = _with_day(silver_ops.build_silver(affected, terminals, layouts, parsed_at))
+    fresh = _with_day(bronze_ops.bronze_rows(rows)).filter(F.col(PARTITION).isNotNull())
+    stored = wh.read("bronze")
+    if stored is not None:
+        days = rows.select(F.to_date(keys.snapshot_time(F.col("file_name"))).alias(PARTITION)).distinct()
+        received = rows.select(F.col("file_name").alias("source_file_name"), F.col("staged_at").alias("ingested_at")).distinct()
+        others = stored.join(days, PARTITION, "left_semi").join(received, ["source_file_name", "ingested_at"], "left_anti")
+        fresh = bronze_ops.earliest_of_equal(others.unionByName(fresh))
+    sink.replace_partitions(fresh, wh.path("bronze"), [PARTITION])
+
+
+def rebuild_silver(wh: Warehouse, snapshots: DataFrame, terminals: DataFrame, layouts: DataFrame,
+                   parsed_at: dt.datetime) -> None:
+    """Rebuild silver for the given snapshots (snapshot_id, snapshot_date) from bronze."""
+    days = snapshots.select(PARTITION).distinct()
+
+    def of_snapshots(table: DataFrame) -> DataFrame:
+        return table.join(days, PARTITION, "left_semi").join(snapshots.select("snapshot_id"), "snapshot_id", "left_semi")
+
+    rebuilt = _with_day(silver_ops.build_silver(of_snapshots(wh.table("bronze")), terminals, layouts, parsed_at))
+    stored = wh.read("silver")
+    if stored is not None:
+        others = stored.join(days, PARTITION, "left_semi").join(snapshots.select("snapshot_id"), "snapshot_id", "left_anti")
+        rebuilt = rebuilt.unionByName(others)
     sink.replace_partitions(rebuilt, wh.path("silver"), [PARTITION])
-    silver = wh.table("silver").join(F.broadcast(days.select(PARTITION).distinct()), PARTITION, "left_semi")
-    sink.append_new(silver_ops.error_log(silver), wh.path("error_log"), ["bronze_row_id", "row_hash"])
-    return silver
+    errors = silver_ops.error_log(of_snapshots(wh.table("silver")))
+    sink.append_new(errors, wh.path("error_log"), ["bronze_row_id", "row_hash"])
 
 
 def load_history(wh: Warehouse, rows: DataFrame, terminals: DataFrame, layouts: DataFrame,
                  parsed_at: dt.datetime = settings.DEFAULT_RUN_CLOCK) -> None:
     """Initial load of already staged rows into bronze, silver and the error log."""
     append_bronze(wh, rows)
-    days = wh.table("bronze").select(PARTITION).distinct()
-    rebuild_silver_days(wh, days, terminals, layouts, parsed_at)
+    snapshots = wh.table("bronze").select("snapshot_id", PARTITION).distinct()
+    rebuild_silver(wh, snapshots, terminals, layouts, parsed_at)
 
 
 def stage_landing(wh: Warehouse, files: DataFrame, terminals: DataFrame, folder: str = "/landing") -> DataFrame:
@@ -103,27 +123,34 @@ def stage_landing(wh: Warehouse, files: DataFrame, terminals: DataFrame, folder:
     staged = batch.rows.select("file_name", "row_no", "fields", "staged_at")
     sink.replace_partitions(staged, wh.path("staging"), ["file_name"])
     sink.replace_partitions(batch.manifest, wh.path("file_manifest"), ["file_name"])
-    sink.replace_partitions(batch.errors, wh.path("file_errors"), ["file_name"])
     names = batch.manifest.select("file_name")
+    # a readable file replaces the error of its earlier delivery by an empty entry
+    errors = batch.errors.unionByName(names, allowMissingColumns=True)
+    sink.replace_partitions(errors, wh.path("file_errors"), ["file_name"])
     staging = wh.read("staging")
     if staging is None:  # no file was readable, in this batch or before
         return staged.select("file_name", F.col("row_no").cast("int").alias("row_no"), "fields", "staged_at")
-    stored = staging.join(F.broadcast(names), "file_name", "left_semi")
+    stored = staging.join(names, "file_name", "left_semi")
     return stored.select("file_name", F.col("row_no").cast("int").alias("row_no"), "fields", "staged_at")
 
 
+def file_errors(wh: Warehouse) -> DataFrame:
+    """Files whose newest delivery could not be staged, with the reason."""
+    return wh.table("file_errors").filter(F.col("reason").isNotNull())
+
+
 def apply_batch(wh: Warehouse, rows: DataFrame, terminals: DataFrame, layouts: DataFrame,
-                parsed_at: dt.datetime = settings.DEFAULT_RUN_CLOCK) -> DataFrame:
-    """Append a batch of staged rows to bronze and replace its snapshots in silver.
+                parsed_at: dt.datetime = settings.DEFAULT_RUN_CLOCK, in_parts: bool = False) -> DataFrame:
+    """Bring a batch of staged rows into bronze and replace its snapshots in silver.
 
-    Returns the ids of the snapshots present in the batch.
+    With ``in_parts`` deliveries may arrive over several batches; ``rows`` must
+    then be all rows received so far for the snapshots of the batch.  Returns
+    the ids of the snapshots present in the batch.
     """
-    append_bronze(wh, rows)
-    if wh.read("bronze") is None:  # nothing has ever been readable
-        return bronze_ops.with_lineage(rows).select("snapshot_id").distinct()
-    batch_snaps = bronze_ops.with_lineage(rows).select("snapshot_id", "snapshot_time").distinct()
-    days = _with_day(batch_snaps).select(PARTITION).distinct()
-    rebuild_silver_days(wh, days, terminals, layouts, parsed_at)
+    (rebuild_bronze if in_parts else append_bronze)(wh, rows)
+    batch_snaps = _with_day(bronze_ops.with_lineage(rows)).select("snapshot_id", PARTITION).distinct()
+    if wh.read("bronze") is not None:  # else nothing has ever been readable
+        rebuild_silver(wh, batch_snaps, terminals, layouts, parsed_at)
     return batch_snaps.select("snapshot_id")
 
 

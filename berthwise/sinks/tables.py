@@ -6,11 +6,10 @@ made safe to repeat:
 * appends first drop rows whose key is already stored (``left_anti``);
 * replacements overwrite whole partitions with Spark's dynamic partition
   overwrite, so only the partitions present in the batch are rewritten;
-* published tables are overwritten in full.
+* published tables are one such partition, so the old version stays readable
+  until all tasks of the new one have finished.
 
-Spark commits a write only when all its tasks finish, and a rerun converges.  A
-published table is deleted before its new version is written, so after a stopped
-run it is missing until the next one.
+Spark commits a write only when all its tasks finish, and a rerun converges.
 """
 
 from __future__ import annotations
@@ -18,9 +17,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+#: Constant partition column of published tables; :func:`read_or_none` hides it.
+PUBLISHED = "_published"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -30,7 +34,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if table_exists(spark, path) else None
+    return spark.read.parquet(path).drop(PUBLISHED) if table_exists(spark, path) else None
 
 
 def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> int:
@@ -63,8 +67,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def publish(df: DataFrame, path: str) -> None:
-    """Rebuild a serving table in full."""
-    df.write.mode("overwrite").parquet(path)
+    """Rebuild a serving table in full; a run that fails leaves the old one."""
+    replace_partitions(df.withColumn(PUBLISHED, F.lit(1)), path, [PUBLISHED])
 
 
 def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
