@@ -431,7 +431,7 @@ def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate summaries and identities ---------------------------------------
 
 def approx_distinct_calls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct calls per terminal and arrival date (KMV sketch)."""
+    """Approximate distinct calls per terminal and arrival date (theta sketch)."""
     return approx.approx_distinct_calls_per_day(ScheduleTables(spark, data_dir).integrated)
 
 
