@@ -1,14 +1,22 @@
 """Filter documents by quality rules whose cutoffs are proven on labelled data.
 
-Each rule compares one measure of a text with a cutoff.  For every stratum (a
-language) and every candidate cutoff, labelled documents show how many good
-ones the rule would reject.  A cutoff is admitted only if an exact binomial
-test shows that it rejects at most a given share of good documents; the tests
-share one error probability (Bonferroni), so that with ``CONFIDENCE`` all
-admitted cutoffs keep their promise at once.  Among admitted cutoffs each rule
-takes the one that rejects most labelled bad documents, and the most lenient
-of equals.  Without enough labels no cutoff is admitted and the rule rejects
-nothing.
+Each rule compares one measure of a text with a cutoff.  In every stratum (a
+language) the cutoffs are tightened step by step, in a fixed order from lenient
+to strict, and labelled documents show how many good ones the rules would
+reject together.  A step is admitted only if an exact binomial test shows that
+they reject at most a given share of good documents.  Because the order is
+fixed and a stricter step never rejects less, the first step that fails ends
+the sequence, and the whole sequence costs one error probability.
+
+One unsuitable rule must not hold back the others, so every set of rules has a
+sequence of its own.  All rules together get half of a stratum's error
+probability and the other sets share the rest; with ``CONFIDENCE`` all strata
+keep their promise at once.  The admitted step that rejects most labelled bad
+documents wins, and each rule then takes the most lenient cutoff that still
+rejects the same ones.
+
+Strata with too few labelled good documents to prove anything are judged
+together.  Without enough labels at all the rules reject nothing.
 
 Everything is made of DataFrame expressions.  Texts are never shuffled, only
 their measures are.
@@ -16,17 +24,20 @@ their measures are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+from math import log, log1p
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthwise import session
 
 #: All rules of a stratum together reject at most this share of good documents ...
 FALSE_REJECTIONS = 0.02
-#: ... with at least this probability, over all strata and rules.
+#: ... with at least this probability, over all strata.
 CONFIDENCE = 0.95
-#: Strata with cutoffs of their own: those with most labelled documents.  The
-#: others are judged together, as one stratum.
+#: At most so many strata have cutoffs of their own: those with most labelled
+#: good documents.  The others are judged together, as one stratum.
 MOST_STRATA = 50
 REST = "\x00others"
 
@@ -42,6 +53,18 @@ CUTOFFS = {
     "exclamations_per_word": [0.05, 0.1, 0.2, 0.5],
 }
 
+#: Every cutoff as (rule, cutoff), from lenient to strict, the rules taking turns.
+STEPS = [
+    (name, cutoff)
+    for _, name, cutoff in sorted(
+        (place / len(cutoffs), name, cutoff)
+        for name, cutoffs in CUTOFFS.items()
+        for place, cutoff in enumerate(sorted(cutoffs, reverse=True))
+    )
+]
+#: Every set of rules, all rules together first.
+RULE_SETS = [rules for size in range(len(CUTOFFS), 0, -1) for rules in combinations(CUTOFFS, size)]
+
 _BLANK_RUN = r"[\x20\x09-\x0D]+"
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
 
@@ -148,6 +171,28 @@ def log_binomial_tail(rejected: Column, total: Column, share: float) -> Column:
     return F.aggregate(steps, start, add, lambda state: state["term"] + F.log(state["sum"]))
 
 
+def _first_step(name: str, ratio: Column) -> Column:
+    """The first of ``STEPS`` at which the rule rejects a document; null if none does."""
+    steps = [F.when(ratio > cutoff, i) for i, (rule, cutoff) in enumerate(STEPS) if rule == name]
+    return F.coalesce(*steps)
+
+
+def strata_alone(sizes: list[int], others: int, false_rejections: float = FALSE_REJECTIONS) -> int:
+    """How many of the largest strata can be judged alone.
+
+    ``sizes`` are their good documents, largest first, and ``others`` those of
+    all further strata.  Every stratum, the common one included, must have
+    enough of them to admit a step that rejects none.  Only sizes decide, so
+    the choice favours no outcome of the tests.
+    """
+    for alone in range(len(sizes), 0, -1):
+        common = sum(sizes[alone:]) + others
+        least = log((1 - CONFIDENCE) / 2 / (alone + (common > 0))) / log1p(-false_rejections)
+        if sizes[alone - 1] >= least and (not common or common >= least):
+            return alone
+    return 0
+
+
 def admitted_cutoffs(
     measured: DataFrame, labels: DataFrame, stratum: str, false_rejections: float = FALSE_REJECTIONS
 ) -> DataFrame:
@@ -157,41 +202,49 @@ def admitted_cutoffs(
     documents; ``labels`` has (doc_id, quality).
     """
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    judged = measured.filter(~base_failed()).join(known, "doc_id").select(
-        F.coalesce(F.col(stratum), F.lit(REST)).alias("_stratum"), (F.col("_quality") == 1).alias("_good"),
-        *(ratio.alias(name) for name, ratio in _ratios().items()),
-    )
-    above = {
-        (name, i): F.col(name) > cutoff for name, cutoffs in CUTOFFS.items() for i, cutoff in enumerate(cutoffs)
-    }
-    counts = judged.groupBy("_stratum").agg(
-        F.count_if("_good").alias("_total"),
-        F.count(F.lit(1)).alias("_labelled"),
-        *(F.count_if(is_above & F.col("_good")).alias(f"good_{n}_{i}") for (n, i), is_above in above.items()),
-        *(F.count_if(is_above & ~F.col("_good")).alias(f"bad_{n}_{i}") for (n, i), is_above in above.items()),
-    )
-    sums = [c for c in counts.columns if c != "_stratum"]
-    largest = counts.filter(F.col("_stratum") != REST).orderBy(F.desc("_labelled"), "_stratum").limit(MOST_STRATA)
-    others = counts.join(F.broadcast(largest.select("_stratum")), "_stratum", "left_anti")
-    strata = largest.unionByName(
-        others.groupBy(F.lit(REST).alias("_stratum")).agg(*(F.sum(c).alias(c) for c in sums))
-    )
-    # every cutoff in every stratum is one test
-    error = (1 - CONFIDENCE) / (len(above) * (MOST_STRATA + 1))
-    share = false_rejections / len(CUTOFFS)
-
-    def best(name: str) -> Column:
-        candidates = []
-        for i, cutoff in enumerate(CUTOFFS[name]):
-            rejected, total = F.col(f"good_{name}_{i}"), F.col("_total")
-            proven = F.when(
-                rejected < share * total, log_binomial_tail(rejected, total, share) <= F.log(F.lit(error))
-            ).otherwise(False)
-            caught = F.col(f"bad_{name}_{i}")
-            candidates.append(F.when(proven & (caught > 0), F.struct(caught.alias("caught"), F.lit(cutoff).alias("cutoff"))))
-        return F.array_max(F.array_compact(F.array(*candidates)))["cutoff"].alias(name)
-
-    return strata.select("_stratum", *map(best, CUTOFFS))
+    judged = measured.filter(~base_failed()).join(known, "doc_id")
+    # Documents that the same steps reject count together: few rows, however many labels.
+    counts = judged.groupBy(
+        F.coalesce(F.col(stratum), F.lit(REST)).alias("_stratum"),
+        *(_first_step(name, ratio).alias(name) for name, ratio in _ratios().items()),
+    ).agg(F.count_if(F.col("_quality") == 1).alias("_good"), F.count_if(F.col("_quality") == 0).alias("_bad")).checkpoint()
+    sizes = counts.groupBy("_stratum").agg(F.sum("_good").alias("size"))
+    everything = sizes.agg(F.sum("size")).first()[0] or 0
+    largest = sizes.filter(F.col("_stratum") != REST).orderBy(F.desc("size"), "_stratum").limit(MOST_STRATA).collect()
+    others = everything - sum(row["size"] for row in largest)
+    alone = [row["_stratum"] for row in largest[: strata_alone([row["size"] for row in largest], others, false_rejections)]]
+    counts = counts.withColumn("_stratum", F.when(F.col("_stratum").isin(alone), F.col("_stratum")).otherwise(REST))
+    totals = counts.groupBy("_stratum").agg(F.sum("_good").alias("_total"))
+
+    def first_of(rules: tuple[str, ...]) -> Column:
+        return F.array_min(F.array(*rules))
+
+    sequences = counts.select(
+        "_stratum", "_good", "_bad", F.posexplode(F.array(*map(first_of, RULE_SETS))).alias("_set", "_step")
+    ).filter("_step IS NOT NULL")
+    so_far = Window.partitionBy("_stratum", "_set").orderBy("_step")
+    steps = sequences.groupBy("_stratum", "_set", "_step").agg(F.sum("_good").alias("_good"), F.sum("_bad").alias("_bad")).withColumns(
+        {"_rejected": F.sum("_good").over(so_far), "_caught": F.sum("_bad").over(so_far)}
+    ).join(F.broadcast(totals), "_stratum")
+    common = everything > sum(row["size"] for row in largest[: len(alone)])
+    half = (1 - CONFIDENCE) / 2 / max(1, len(alone) + common)
+    error = F.when(F.col("_set") == 0, half).otherwise(half / (len(RULE_SETS) - 1))
+    proven = F.when(
+        F.col("_rejected") < false_rejections * F.col("_total"),
+        log_binomial_tail(F.col("_rejected"), F.col("_total"), false_rejections) <= F.log(error),
+    ).otherwise(False)
+    best = steps.filter(proven & (F.col("_caught") > 0)).groupBy("_stratum").agg(
+        F.max_by(F.struct("_set", "_step"), F.struct("_caught", -F.col("_rejected"), -F.col("_step"), -F.col("_set"))).alias("_best")
+    ).select("_stratum", "_best.*")
+
+    def cutoff(name: str) -> Column:
+        """That of the last admitted step at which the rule rejects a bad document it let pass before."""
+        used = F.col("_set").isin([i for i, rules in enumerate(RULE_SETS) if name in rules])
+        step = F.max(F.when(used & (F.col(name) <= F.col("_step")) & (F.col("_bad") > 0), F.col(name)))
+        return F.get(F.array(*(F.lit(float(value)) for _, value in STEPS)), step).alias(name)
+
+    # strata without an admitted step keep a row: the common cutoffs are not for them
+    return counts.join(F.broadcast(best), "_stratum", "left").groupBy("_stratum").agg(*map(cutoff, CUTOFFS))
 
 
 def _measured(documents: DataFrame, labels: DataFrame, stratum: str) -> tuple[DataFrame, DataFrame]:

@@ -88,6 +88,24 @@ def test_measures_equal_plain_counts(spark, small_dir, odd_documents, no_labels)
     assert quality_rules.keep_good(odd_documents, no_labels).columns == odd_documents.columns
 
 
+def test_few_labels_admit_cutoffs_that_reject_bad_documents(spark):
+    """Made-up texts: bad ones are full of symbols; good ones of one language are all in capitals."""
+    good, bad = (" ".join(f"{sign}w{i}" for i in range(60)) for sign in ("", "#"))
+    groups = [("en", good, 1, 400), ("en", bad, 0, 20), ("de", good.upper(), 1, 450), ("de", bad, 0, 20), ("fi", good, 1, 150), ("et", good, 1, 150), ("et", bad, 0, 5)]
+    rows = [(lang, text, quality) for lang, text, quality, count in groups for _ in range(count)]
+    documents = spark.createDataFrame([(i, t, lang) for i, (lang, t, _) in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, q) for i, (_, _, q) in enumerate(rows)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_rules.judge_documents(documents, labels).filter("kept").collect()}
+    assert kept == {i for i, (_, _, quality) in enumerate(rows) if quality}
+
+
+def test_small_strata_are_judged_together():
+    assert quality_rules.strata_alone([1973, 488, 475, 307], 0) == 4
+    assert quality_rules.strata_alone([1973, 488, 100, 90], 60) == 2
+    assert quality_rules.strata_alone([1973, 488, 20], 0) == 1
+    assert quality_rules.strata_alone([100, 90], 0) == quality_rules.strata_alone([], 0) == 0
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb, log
 
