@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in padded training batches."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"))
+    return packing.pack_documents(_table(spark, data_dir, "documents"), byte_pair_encoding.vocabulary_file())
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +51,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token count and digests of every document's encoding; the vocabulary is in ``TOKENIZER_DIR``."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return byte_pair_encoding.encode_documents(_table(spark, data_dir, "documents"), vocabulary)
+    """Token count and digests of every document's encoding."""
+    return byte_pair_encoding.encode_documents(_table(spark, data_dir, "documents"), byte_pair_encoding.vocabulary_file())
 
 
 def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

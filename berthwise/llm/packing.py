@@ -1,7 +1,7 @@
 """Pack texts into padded training batches with as little padding as possible.
 
-Texts are counted in words.  Those longer than a sequence are cut into
-sequences, so no word is lost and lengths are bounded.  The histogram of all
+Texts are counted in tokens of a byte-pair vocabulary.  Those longer than a
+sequence are cut into sequences, so no token is lost and lengths are bounded.  The histogram of all
 lengths, at most one row per possible length, goes to the driver, where
 dynamic programming finds the bucket boundaries with the least padding
 overall.  Batches then form inside each bucket up to a token budget.
@@ -13,6 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from berthwise import session
+from berthwise.llm import byte_pair_encoding
+
 SEQUENCE_TOKENS = 2048
 BATCH_TOKENS = 65_536
 BUCKETS = 16
@@ -55,24 +58,28 @@ def optimal_boundaries(counts: np.ndarray, buckets: int) -> list[int]:
 
 
 def pack_documents(
-    documents: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, batch_tokens: int = BATCH_TOKENS, buckets: int = BUCKETS
+    documents: DataFrame,
+    tokenizer_file: str,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    batch_tokens: int = BATCH_TOKENS,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Place every piece of every row of (doc_id, text) in a batch.
 
-    Returns doc_id, piece (from 0), first_word and n_tokens (the piece's words
-    in the text), padded_tokens (its bucket) and batch_id.  All pieces of a
-    batch are padded to the same length, and a batch holds at most
-    ``batch_tokens`` with padding.  Null texts and texts without words have no
-    piece.  Repeated rows are packed as often as they occur.
+    Returns doc_id, piece (from 0), first_token and n_tokens (the piece's place
+    in the text's token ids), padded_tokens (its bucket) and batch_id.  All
+    pieces of a batch are padded to the same length, and a batch holds at most
+    ``batch_tokens`` with padding.  Null and empty texts have no piece.
+    Repeated rows are packed as often as they occur.
     """
     if batch_tokens < sequence_tokens:
         raise ValueError("a batch must hold at least one full sequence")
-    words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), ""))
-    counted = documents.select("doc_id", words.alias("_words"))
-    starts = F.sequence(F.lit(0), F.col("_words") - 1, F.lit(sequence_tokens))
-    pieces = counted.filter("_words > 0").select("doc_id", "_words", F.posexplode(starts).alias("piece", "first_word"))
-    pieces = pieces.select(
-        "doc_id", "piece", "first_word", F.least(F.col("_words") - F.col("first_word"), F.lit(sequence_tokens)).alias("n_tokens")
+    session.ensure_checkpoint_dir(documents.sparkSession)
+    # stored, because the histogram and the batches both need the lengths
+    counted = byte_pair_encoding.count_tokens(documents, tokenizer_file).filter("n_tokens > 0").checkpoint()
+    starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(sequence_tokens).cast("long"))
+    pieces = counted.select("doc_id", F.col("n_tokens").alias("_all"), F.posexplode(starts).alias("piece", "first_token")).select(
+        "doc_id", "piece", "first_token", F.least(F.col("_all") - F.col("first_token"), F.lit(sequence_tokens)).cast("int").alias("n_tokens")
     )
 
     histogram = np.zeros(sequence_tokens + 1, np.int64)
@@ -97,6 +104,6 @@ def pack_documents(
     return placed.withColumn(
         "_row", F.expr("row_number() OVER (PARTITION BY padded_tokens, _group ORDER BY doc_id, piece) - 1")
     ).select(
-        "doc_id", "piece", "first_word", "n_tokens", "padded_tokens",
+        "doc_id", "piece", "first_token", "n_tokens", "padded_tokens",
         F.concat_ws("-", "padded_tokens", "_group", F.floor(F.col("_row") / F.col("_capacity"))).alias("batch_id"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthwise import session
-from berthwise.llm import near_duplicates, packing, personal_data, quality_rules, toxicity
+from berthwise.llm import byte_pair_encoding, near_duplicates, packing, personal_data, quality_rules, toxicity
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document's place in padded training batches."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, byte_pair_encoding.vocabulary_file())
 
 
 STAGES = [

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 import re
 
@@ -43,7 +42,7 @@ def test_registers_estimate_similarity():
 
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return byte_pair_encoding.vocabulary_file()
 
 
 def test_encoding_equals_the_tokenizers_library(vocabulary):
@@ -53,6 +52,7 @@ def test_encoding_equals_the_tokenizers_library(vocabulary):
         own = byte_pair_encoding.TrieEncoder(file.read())
     library = Tokenizer.from_file(vocabulary)
     texts = ODD_TEXTS + random_texts("abcdeehint  '\n.,é0 1st<|>²½\x1c", 1500, 80)
+    assert own.count_tokens(texts) == [len(known.ids) for known in library.encode_batch(texts, add_special_tokens=False)]
     for text, (ids, data), known in zip(texts, own.encode_texts(texts), library.encode_batch(texts, add_special_tokens=False)):
         assert ids == ",".join(map(str, known.ids)), text
         assert data.decode() == library.decode(known.ids, skip_special_tokens=False) == text

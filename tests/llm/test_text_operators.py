@@ -130,12 +130,18 @@ def test_every_odd_row_gets_a_result(odd_documents, no_labels):
     assert personal_data.mask_personal_data(odd_documents).collect() == odd_documents.collect()
 
 
-def test_packing_places_every_word_once(odd_documents):
-    packed = packing.pack_documents(odd_documents, sequence_tokens=64, batch_tokens=256, buckets=4).collect()
-    assert sum(r.n_tokens for r in packed) == 4 + 4 + 5000 + 5001 + 6 + 6 + 2
+def test_packing_places_every_token_once(spark, odd_documents):
+    """A made-up text without blanks is cut like any other."""
+    vocabulary = byte_pair_encoding.vocabulary_file()
+    documents = odd_documents.select("doc_id", "text").unionByName(spark.createDataFrame([(9, "漢字" * 500)], "doc_id long, text string"))
+    packed = packing.pack_documents(documents, vocabulary, sequence_tokens=64, batch_tokens=256, buckets=4).collect()
+    covered = Counter((r.doc_id, r.first_token + i) for r in packed for i in range(r.n_tokens))
+    encoded = byte_pair_encoding.encode_documents(documents, vocabulary).collect()
+    assert covered == Counter((r.doc_id, i) for r in encoded for i in range(r.n_tokens))
+    assert sum(r.doc_id == 9 for r in packed) > 15
     batches = Counter(r.batch_id for r in packed)
     assert all(r.n_tokens <= r.padded_tokens and batches[r.batch_id] * r.padded_tokens <= 256 for r in packed)
-    assert packing.pack_documents(odd_documents.limit(0)).count() == 0
+    assert packing.pack_documents(odd_documents.limit(0), vocabulary).count() == 0
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
