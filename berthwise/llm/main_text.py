@@ -11,31 +11,44 @@ item goes with its menu.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from berthwise.llm.arrow_tasks import map_batches
 
-#: Elements whose text is never part of an article.
-HIDDEN_TAGS = frozenset(
-    "head script style noscript template svg math iframe object select option button textarea form"
-    " nav footer aside dialog menu audio video canvas map".split()
+#: Elements whose text is never shown as text.
+UNREAD_TAGS = frozenset(
+    "head script style noscript template svg math iframe object select option button textarea"
+    " audio video canvas map".split()
 )
+#: Elements that stand beside an article, unless they contain it.
+SIDE_TAGS = frozenset("form nav footer aside dialog menu".split())
 #: Elements that start and end a block.
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5"
     " h6 header hr li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role values of elements that surround the article.
+#: Words that name elements beside the article in their class, id or role.
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer header login menu modal nav navbar navigation newsletter notice popup promo promoted related"
     " replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand with them in a name.  Any other word gives the name
+#: another meaning: "has-sidebar" is a layout, and "elementor-widget" anything.
+PLAIN_WORDS = frozenset(
+    "area bar block body bottom box button buttons container content form global icons inner item items left link links"
+    " list main outer primary right secondary section site top wrap wrapper".split()
+)
+#: These too, but not with "header": that of an article holds its headline.
+ARTICLE_WORDS = frozenset("article articles blog entry page post posts stories story".split())
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
     "the and of to in a is that for it as was with be by on not he his but at are this have from or had an they"
@@ -50,20 +63,70 @@ STOP_DENSITY = 0.2
 LINK_DENSITY = 0.5
 
 _WORDS = re.compile(r"[^\W\d_]+")
-_NAME_PARTS = re.compile(r"[a-z]+")
+_NAME_PARTS = re.compile(r"[a-z]{2,}")
+
+
+@lru_cache(maxsize=10_000)
+def _is_side_name(name: str) -> bool:
+    """Whether a whole class name, id or role says that an element stands beside the article."""
+    parts = set(_NAME_PARTS.findall(name.lower()))
+    side = parts & SIDE_WORDS
+    return bool(side) and parts - side <= (PLAIN_WORDS if "header" in side else PLAIN_WORDS | ARTICLE_WORDS)
+
+
+@dataclass(eq=False)
+class _Side:
+    """An element that stands beside the article, and the one around it."""
+
+    outer: _Side | None
+    shown: bool = False
+
+    def all(self) -> Iterator[_Side]:
+        side = self
+        while side:
+            yield side
+            side = side.outer
+
+
+@dataclass(eq=False)
+class _Article:
+    """An article or main element: what it lies in, and its own characters outside links."""
+
+    side: _Side | None
+    chars: int = 0
+
+
+class _Place(NamedTuple):
+    """What an open element says about the text in it."""
+
+    tag: str = ""
+    unread: bool = False
+    side: _Side | None = None
+    article: _Article | None = None
+    in_list: bool = False
 
 
 @dataclass
 class _Block:
-    in_article: bool
-    aside: bool
+    place: _Place
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
+    links: int = 0
+    words_between: int = 0
+    aside: bool = False
+
+    @property
+    def in_article(self) -> bool:
+        return self.place.article is not None
 
     @property
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
 
+    def is_link_list(self) -> bool:
+        """Several links, or a list item, with hardly a word between links."""
+        return (self.links > 1 or self.place.in_list) and self.words_between <= self.links
+
 
 class _Blocks(HTMLParser):
     """Collects a page's text blocks with what surrounds them."""
@@ -71,8 +134,10 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
-        self._open: list[tuple[str, bool, bool]] = []  # tag, hidden or aside, article
+        self._open = [_Place()]
+        self._articles: list[_Article] = []
         self._links = 0
+        self._new_link = False
         self._fresh = True
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -84,51 +149,70 @@ class _Blocks(HTMLParser):
             self.handle_data(" ")
         if tag in VOID_TAGS:
             return
-        inside_side, inside_article = self._open[-1][1:] if self._open else (False, False)
-        if tag not in ("html", "body", "article", "main"):
-            named = {
-                part
-                for name, value in attributes
-                if name in ("class", "id", "role") and value
-                for part in _NAME_PARTS.findall(value.lower())
-            }
-            aside = tag in HIDDEN_TAGS or tag == "header" and not inside_article or not SIDE_WORDS.isdisjoint(named)
-        else:
-            aside = False
-        self._links += tag == "a"
-        self._open.append((tag, inside_side or aside, inside_article or tag in ("article", "main")))
+        _, unread, side, article, in_list = self._open[-1]
+        named = tag not in ("html", "body", "main") and any(
+            _is_side_name(name) for key, value in attributes if key in ("class", "id", "role") and value for name in value.split()
+        )
+        if tag in ("article", "main"):
+            article, in_list = _Article(side), False
+            if not unread and not named:
+                self._articles.append(article)
+        elif named or tag in SIDE_TAGS or tag == "header" and not article:
+            side = _Side(side)
+        if tag == "a":
+            self._links += 1
+            self._new_link = True
+        self._open.append(_Place(tag, unread or tag in UNREAD_TAGS, side, article, in_list or tag == "li"))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS or tag in HIDDEN_TAGS:
+        if tag in BLOCK_TAGS or tag in UNREAD_TAGS or tag in SIDE_TAGS:
             self._fresh = True
         self._close(tag, ())
 
     def _close(self, tag: str, within: list[str] | tuple[str, ...]) -> None:
         """Close the innermost open ``tag``, but none beyond an element of ``within``."""
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] == tag:
-                self._links -= sum(name == "a" for name, _, _ in self._open[place:])
+        for place in range(len(self._open) - 1, 0, -1):
+            if self._open[place].tag == tag:
+                self._links -= sum(inner.tag == "a" for inner in self._open[place:])
                 del self._open[place:]
                 return
-            if self._open[place][0] in within:
+            if self._open[place].tag in within:
                 return
 
     def handle_data(self, data: str) -> None:
-        side, article = self._open[-1][1:] if self._open else (False, False)
-        if self._fresh or not self.blocks or self.blocks[-1].aside != side:
+        place = self._open[-1]
+        last = self.blocks[-1].place if self.blocks else None
+        if self._fresh or not last or last.side is not place.side or last.unread != place.unread:
             if not data.strip():
                 return
-            self.blocks.append(_Block(article, side))
+            self.blocks.append(_Block(place))
             self._fresh = False
         block = self.blocks[-1]
         block.pieces.append(data)
         if self._links:
             block.linked += len(data)
+            block.links += self._new_link
+            self._new_link = False
+        else:
+            block.words_between += len(data.split())
+            if place.article and place.article.side is place.side:
+                place.article.chars += len(data)
+
+    def close(self) -> None:
+        """Ends the page: whatever contains its longest article is not beside it."""
+        super().close()
+        longest = max(self._articles, key=lambda article: article.chars, default=None)
+        if longest and longest.side:
+            for side in longest.side.all():
+                side.shown = True
+        for block in self.blocks:
+            side = block.place.side
+            block.aside = block.place.unread or side is not None and not all(outer.shown for outer in side.all())
 
 
 def _decide(block: _Block, text: str) -> bool | None:
     """First pass: True for main text, False for the rest, None if too short to tell."""
-    if block.aside or block.linked > LINK_DENSITY * len(text):
+    if block.aside or block.linked > LINK_DENSITY * len(text) and (not block.in_article or block.is_link_list()):
         return False
     if len(text) < SHORT_CHARS:
         return None

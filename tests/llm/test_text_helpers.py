@@ -95,6 +95,29 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("<nav>Home</nav>") == ""
 
 
+STORY = "A paragraph that goes on for long enough to be judged by the words that are in it."
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article><p>{}</p></article></div>",
+    "<div class='elementor-widget'><p>{}</p></div>",
+    "<div class='widget'><main><p>{}</p></main></div><div class='comments'><article>I like it.</article></div>",
+    "<main><div class='widget'><article><p>{}</p></article></div></main>",
+    "<form id='page'><nav>Home</nav><article><p>{}</p></article></form>",
+    "<article><p><a href=1>{}</a></p><ul><li><a href=2>More</a></li></ul><p><a href=3>One</a> | <a href=4>Two</a></p></article>",
+])
+def test_main_text_survives_names_and_links_around_it(page):
+    """Made-up pages whose article lies in oddly named elements or in a link."""
+    assert main_text.main_text(page.format(STORY)) == STORY
+
+
+def test_main_text_leaves_out_what_stands_beside():
+    """A made-up page with comments and teasers that are articles themselves."""
+    for name in ("cookie-notice", "post-comments", "ad-300x250", "related-posts", "sidebar"):
+        page = f"<p>{STORY}</p><div class='{name}'><article class='comment'><p>No. {STORY}</p></article></div>"
+        assert main_text.main_text(page) == STORY
+
+
 def test_boundaries_have_least_padding():
     from itertools import combinations
 
