@@ -10,7 +10,7 @@ overall.  Batches then form inside each bucket up to a token budget.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthwise import session
@@ -22,6 +22,8 @@ BUCKETS = 16
 #: Pieces are dealt to groups of about this many batches, and each group fills
 #: its own batches; at most one batch in so many is not full.
 BATCHES_PER_GROUP = 200
+#: Equal pieces under one id go to the groups in lots of at most this many.
+LOT = 100
 
 
 def optimal_boundaries(counts: np.ndarray, buckets: int) -> list[int]:
@@ -75,16 +77,18 @@ def pack_documents(
     if batch_tokens < sequence_tokens:
         raise ValueError("a batch must hold at least one full sequence")
     session.ensure_checkpoint_dir(documents.sparkSession)
-    # stored, because the histogram and the batches both need the lengths
-    counted = byte_pair_encoding.count_tokens(documents, tokenizer_file).filter("n_tokens > 0").checkpoint()
-    starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(sequence_tokens).cast("long"))
-    pieces = counted.select("doc_id", F.col("n_tokens").alias("_all"), F.posexplode(starts).alias("piece", "first_token")).select(
-        "doc_id", "piece", "first_token", F.least(F.col("_all") - F.col("first_token"), F.lit(sequence_tokens)).cast("int").alias("n_tokens")
+    # Rows with one id and length count together, so no id is too frequent for a
+    # task.  Stored, because the histogram and the batches both need the lengths.
+    lengths = byte_pair_encoding.count_tokens(documents, tokenizer_file).filter("n_tokens > 0")
+    counted = lengths.groupBy("doc_id", F.col("n_tokens").alias("_all")).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_all") - 1, F.lit(sequence_tokens).cast("long"))
+    pieces = counted.select("*", F.posexplode(starts).alias("piece", "first_token")).withColumn(
+        "n_tokens", F.least(F.col("_all") - F.col("first_token"), F.lit(sequence_tokens)).cast("int")
     )
 
     histogram = np.zeros(sequence_tokens + 1, np.int64)
-    for row in pieces.groupBy("n_tokens").count().collect():  # at most sequence_tokens rows
-        histogram[row["n_tokens"]] = row["count"]
+    for row in pieces.groupBy("n_tokens").agg(F.sum("_copies").alias("copies")).collect():  # at most sequence_tokens rows
+        histogram[row["n_tokens"]] = row["copies"]
     boundaries = optimal_boundaries(histogram, buckets)
     if not boundaries:
         boundaries = [sequence_tokens]
@@ -99,10 +103,19 @@ def pack_documents(
         groups = F.when(inside, max(1, needed)).otherwise(groups)
         capacity = F.when(inside, fits).otherwise(capacity)
         below = upper
-    placed = pieces.withColumns({"padded_tokens": bucket, "_capacity": capacity, "_group": F.pmod(F.xxhash64("doc_id", "piece"), groups)})
-    # A document repeated very often would fill one group; the rows are few and narrow.
-    return placed.withColumn(
-        "_row", F.expr("row_number() OVER (PARTITION BY padded_tokens, _group ORDER BY doc_id, piece) - 1")
+    lots = pieces.withColumns({"padded_tokens": bucket, "_groups": groups, "_capacity": capacity}).withColumn(
+        "_lot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(LOT).cast("long")))
+    )
+    placed = lots.withColumns(
+        {
+            "_size": F.least(F.col("_copies") - F.col("_lot"), F.lit(LOT)),
+            "_group": F.pmod(F.xxhash64("doc_id", "_all", "piece", "_lot"), "_groups"),
+        }
+    )
+    order = Window.partitionBy("padded_tokens", "_group").orderBy("doc_id", "_all", "piece", "_lot")
+    end = F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.withColumn("_end", end).withColumn(
+        "_row", F.explode(F.sequence(F.col("_end") - F.col("_size"), F.col("_end") - 1))
     ).select(
         "doc_id", "piece", "first_token", "n_tokens", "padded_tokens",
         F.concat_ws("-", "padded_tokens", "_group", F.floor(F.col("_row") / F.col("_capacity"))).alias("batch_id"),

@@ -144,6 +144,14 @@ def test_packing_places_every_token_once(spark, odd_documents):
     assert packing.pack_documents(odd_documents.limit(0), vocabulary).count() == 0
 
 
+def test_packing_spreads_rows_without_an_id(spark):
+    """Made-up rows that all look alike."""
+    documents = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a b").alias("text"))
+    packed = packing.pack_documents(documents, byte_pair_encoding.vocabulary_file(), sequence_tokens=4, batch_tokens=4).collect()
+    groups = Counter(r.batch_id.rpartition("-")[0] for r in packed)
+    assert sum(groups.values()) == 20_000 and max(groups.values()) <= 2_000
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     """Made-up captures of one page under several spellings."""
     def at(hour: int) -> dt.datetime:
