@@ -133,6 +133,14 @@ def test_merged_table_cells_repeat_their_text():
     assert [cells for cells, _ in decoders.html_rows(html)] == [["A", "1", None, None], ["A", "2", "x", "y"], ["B"]]
 
 
+def test_very_large_spans_end_with_the_table():
+    for span in (0, 5000):
+        html = f"<table><tr><td rowspan={span}>A</td><td>1</td></tr><tr><td>2</td></tr><tr><td>3</td></tr></table>".encode()
+        assert [cells for cells, _ in decoders.html_rows(html)] == [["A", "1"], ["A", "2"], ["A", "3"]]
+    html = b"<table><tr><td colspan=5000>T</td></tr><tr><td>1</td><td>2</td><td>3</td></tr></table>"
+    assert [cells for cells, _ in decoders.html_rows(html)] == [["T", "T", "T"], ["1", "2", "3"]]
+
+
 def test_columns_right_of_the_header_are_kept():
     rows = '<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2"><v>2</v></c><c r="C2"><v>3</v></c></row>'
     names, data = decoders.records(_workbook(rows), "xlsx", "header_row", 0)
