@@ -22,7 +22,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _powers = np.ones((2, 1), np.uint64)
 
 
-def _power_table(size: int) -> np.ndarray:
+def power_table(size: int) -> np.ndarray:
     """Powers of the base and of its inverse modulo 2^64, up to ``size``."""
     global _powers
     if _powers.shape[1] < size:
@@ -51,12 +51,21 @@ def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, equal for equal spans."""
-    powers, inverses = _power_table(len(letters) + 1)
+    powers, inverses = power_table(len(letters) + 1)
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * powers[: len(letters)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def run_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` neighbouring hashes, at the same cost for any width."""
+    powers, inverses = power_table(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    count = max(0, len(values) - width + 1)
+    return mix((sums[width:] - sums[:count]) * inverses[:count]) if count else np.empty(0, np.uint64)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """The hash of every word of ``text``, in order."""
     letters, starts, ends = word_bounds((text or "").encode().translate(FOLD_CASE))

@@ -14,6 +14,8 @@ from berthwise.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    repeated_passages,
+    token_alignment,
     top_k_search,
     toxicity,
 )
@@ -75,3 +77,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two public vocabularies' tokens line up in every document."""
+    files = map(byte_pair_encoding.vocabulary_file, (byte_pair_encoding.VOCABULARY, token_alignment.PIECE_VOCABULARY))
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), *files)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of earlier ones, and a digest of the rest."""
+    stripped = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
