@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, count
@@ -56,12 +55,14 @@ class Aligner:
         special = {token["id"] for token in json.loads(byte_level).get("added_tokens", [])}
         ranks = {bytes(signs[c] for c in token): number for token, number in vocabulary.items() if number not in special}
         self._encode = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._bytes = {number: token for token, number in ranks.items()}
-        self._sizes = {number: len(token) for number, token in self._bytes.items()}
+        self._bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self._bytes[number] = token
+        self._sizes = list(map(len, self._bytes))
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self._piece_bytes = [self._spelled(number) for number in range(self._pieces.get_piece_size())]
         self._piece_sizes = list(map(len, self._piece_bytes))
-        self._groups: dict[tuple, tuple[str, list[int]]] = {}
+        self._forget()
 
     def _spelled(self, number: int) -> bytes:
         piece = self._pieces.id_to_piece(number)
@@ -83,39 +84,52 @@ class Aligner:
             else:  # only the group's last tokens end together
                 return f"{','.join(map(str, ids))}|{','.join(map(str, pieces))}", pairs
 
-    def align(self, text: str | None) -> tuple[list[int], list[int], list[tuple]]:
-        """Token ids of both vocabularies, and their groups; nothing if either changes the text."""
+    def _number(self, group: tuple) -> int:
+        """A negative number for a group of several tokens; a group of two is its own pair."""
+        number = self._numbers.get(group)
+        if number is None:
+            number = self._numbers[group] = -1 - len(self._groups)
+            self._groups.append(self._describe(group))
+        return number
+
+    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and pieces of a text, and its groups as numbers; nothing if either vocabulary changes the text."""
+        nothing = np.empty((3, 0), np.int64)
         if not text:
-            return [], [], []
+            return tuple(nothing)
         ids, pieces = self._encode(" " + text), self._pieces.encode(text, num_threads=1)
         spelled = (" " + text).encode()
         if b"".join(map(self._bytes.__getitem__, ids)) != spelled or b"".join(map(self._piece_bytes.__getitem__, pieces)) != spelled:
-            return [], [], []
+            return tuple(nothing)
         ends = dict(zip(accumulate(map(self._sizes.__getitem__, ids)), count(1)))
         piece_ends = dict(zip(accumulate(map(self._piece_sizes.__getitem__, pieces)), count(1)))
-        groups, i, j = [], 0, 0
-        for end in sorted(ends.keys() & piece_ends.keys()):
-            next_i, next_j = ends[end], piece_ends[end]
-            groups.append((tuple(ids[i:next_i]), tuple(pieces[j:next_j])))
-            i, j = next_i, next_j
-        return ids, pieces, groups
-
-    def describe(self, groups: list[tuple]) -> tuple[str, np.ndarray, np.ndarray]:
+        common = sorted(ends.keys() & piece_ends.keys())
+        cuts, piece_cuts = (np.fromiter(map(e.__getitem__, common), np.int64, len(common)) for e in (ends, piece_ends))
+        several = np.flatnonzero((np.diff(cuts, prepend=0) > 1) | (np.diff(piece_cuts, prepend=0) > 1))
+        groups = np.array(ids)[cuts - 1] * PAIR_BASE + np.array(pieces)[piece_cuts - 1]
+        starts, piece_starts = (np.append(0, c)[several].tolist() for c in (cuts, piece_cuts))
+        slices = zip(starts, cuts[several].tolist(), piece_starts, piece_cuts[several].tolist())
+        groups[several] = [self._number((tuple(ids[i:j]), tuple(pieces[k:m]))) for i, j, k, m in slices]
+        return np.array(ids), np.array(pieces), groups
+
+    def describe(self, groups: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
         """All groups as text; the distinct linked pairs in rising order, and how often each is linked."""
+        distinct, places, times = np.unique(groups, return_inverse=True, return_counts=True)
+        several = int(np.searchsorted(distinct, 0))
+        known = [self._groups[-1 - number] for number in distinct[:several].tolist()]
+        names = [name for name, _ in known] + [f"{pair // PAIR_BASE}|{pair % PAIR_BASE}" for pair in distinct[several:].tolist()]
+        inner = np.array([pair for _, pairs in known for pair in pairs], np.int64)
+        repeats = np.repeat(times[:several], [len(pairs) for _, pairs in known])
+        pairs, spots = np.unique(np.append(distinct[several:], inner), return_inverse=True)
+        links = np.bincount(spots, np.append(times[several:], repeats), len(pairs)).astype(np.int64)
+        text = ";".join(map(names.__getitem__, places.tolist()))
         if len(self._groups) > MOST_GROUPS:
-            self._groups.clear()
-        distinct = Counter(groups)
-        known = self._groups
-        for group in distinct:
-            if group not in known:
-                known[group] = self._describe(group)
-        pairs: Counter[int] = Counter()
-        for group, times in distinct.items():
-            for pair in known[group][1]:
-                pairs[pair] += times
-        codes = np.fromiter(pairs.keys(), np.int64, len(pairs))
-        order = np.argsort(codes)
-        return ";".join([known[group][0] for group in groups]), codes[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order]
+            self._forget()
+        return text, pairs, links
+
+    def _forget(self) -> None:
+        self._groups: list[tuple[str, list[int]]] = []
+        self._numbers: dict[tuple, int] = {}
 
 
 @lru_cache(maxsize=1)
@@ -205,7 +219,7 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str, wi
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids, pieces, groups = aligner.align(text)
                 described, pairs, times = aligner.describe(groups)
-                digest = hashlib.sha256(described.encode()).hexdigest() if groups else ""
+                digest = hashlib.sha256(described.encode()).hexdigest() if len(groups) else ""
                 shown = described if with_groups else None
                 row = chunk, doc_id, len(ids), len(pieces), len(groups), digest, shown, _pack(pairs), _pack(times)
                 for values, value in zip(rows.values(), row):
