@@ -14,7 +14,6 @@ only the counts a chunk needs come back to it.
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, count
@@ -28,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from berthwise import session
 from berthwise.llm import arrow_tasks
-from berthwise.llm.byte_pair_encoding import SPLIT_PATTERN, byte_signs
+from berthwise.llm.byte_pair_encoding import library_encoding
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
@@ -48,16 +47,10 @@ class Aligner:
 
     def __init__(self, byte_level: bytes, pieces: bytes) -> None:
         import sentencepiece
-        import tiktoken
-
-        signs = byte_signs()
-        vocabulary = json.loads(byte_level)["model"]["vocab"]
-        special = {token["id"] for token in json.loads(byte_level).get("added_tokens", [])}
-        ranks = {bytes(signs[c] for c in token): number for token, number in vocabulary.items() if number not in special}
-        self._encode = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._bytes = [b""] * (max(ranks.values()) + 1)
-        for token, number in ranks.items():
-            self._bytes[number] = token
+
+        encoding = library_encoding(byte_level)
+        self._encode = encoding.encode_ordinary
+        self._bytes = [encoding.decode_single_token_bytes(number) for number in range(encoding.n_vocab)]
         self._sizes = list(map(len, self._bytes))
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self._piece_bytes = [self._spelled(number) for number in range(self._pieces.get_piece_size())]

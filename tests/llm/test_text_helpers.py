@@ -49,10 +49,11 @@ def test_encoding_equals_the_tokenizers_library(vocabulary):
     from tokenizers import Tokenizer
 
     with open(vocabulary, "rb") as file:
-        own = byte_pair_encoding.TrieEncoder(file.read())
+        description = file.read()
+    own, compiled = byte_pair_encoding.TrieEncoder(description), byte_pair_encoding.library_encoding(description)
     library = Tokenizer.from_file(vocabulary)
     texts = ODD_TEXTS + random_texts("abcdeehint  '\n.,é0 1st<|>²½\x1c", 1500, 80)
-    assert own.count_tokens(texts) == [len(known.ids) for known in library.encode_batch(texts, add_special_tokens=False)]
+    assert [compiled.encode(text or "", allowed_special="all") for text in texts] == [known.ids for known in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     for text, (ids, data), known in zip(texts, own.encode_texts(texts), library.encode_batch(texts, add_special_tokens=False)):
         assert ids == ",".join(map(str, known.ids)), text
         assert data.decode() == library.decode(known.ids, skip_special_tokens=False) == text
