@@ -9,11 +9,12 @@ score from 0 to 1.
 
 Fitting uses a bounded sample of labelled documents, as many of each class as
 ``per_class`` says, chosen by a hash of their ids.  Its size doesn't depend on
-the corpus, so one process fits the model; scoring runs over all documents.
+the corpus, so one task fits the model; scoring runs over all documents.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -166,10 +167,16 @@ def train_on(
         }
 
     sample = documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
-    found = map_batches(sample, extract, "doc_id long, label int, buckets array<int>").toArrow().sort_by("doc_id")
-    texts = [buckets.values.to_numpy() for buckets in found["buckets"]]
-    positive = found["label"].to_numpy().astype(bool)
-    return train(texts, positive, sizes.get(1, 0) / max(1, sum(sizes.values())))
+    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
+
+    def fit(found: pa.Table) -> pa.Table:
+        found = found.sort_by("doc_id")
+        model = train([buckets.values.to_numpy() for buckets in found["buckets"]], found["label"].to_numpy().astype(bool), share)
+        return pa.table({"model": [pickle.dumps(model)]})
+
+    rows = map_batches(sample, extract, "doc_id long, label int, buckets array<int>")
+    fitted = rows.groupBy(F.lit(0).alias("all")).applyInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train([], np.empty(0, bool), share)
 
 
 def score_documents(documents: DataFrame, model: LinearModel, features: Features, held_out: Column, cutoff: float) -> DataFrame:
