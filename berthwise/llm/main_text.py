@@ -11,6 +11,7 @@ item goes with its menu.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -135,6 +136,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
         self._open = [_Place()]
+        self._tags: Counter[str] = Counter()  # of the open elements
         self._articles: list[_Article] = []
         self._links = 0
         self._new_link = False
@@ -162,6 +164,7 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self._links += 1
             self._new_link = True
+        self._tags[tag] += 1
         self._open.append(_Place(tag, unread or tag in UNREAD_TAGS, side, article, in_list or tag == "li"))
 
     def handle_endtag(self, tag: str) -> None:
@@ -171,14 +174,25 @@ class _Blocks(HTMLParser):
 
     def _close(self, tag: str, within: list[str] | tuple[str, ...]) -> None:
         """Close the innermost open ``tag``, but none beyond an element of ``within``."""
+        if not self._tags[tag]:
+            return
         for place in range(len(self._open) - 1, 0, -1):
             if self._open[place].tag == tag:
-                self._links -= sum(inner.tag == "a" for inner in self._open[place:])
+                for inner in self._open[place:]:
+                    self._links -= inner.tag == "a"
+                    self._tags[inner.tag] -= 1
                 del self._open[place:]
                 return
             if self._open[place].tag in within:
                 return
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip a section like ``<![if ...]>``; one of unknown kind ends at the next ">"."""
+        try:
+            return super().parse_marked_section(start, report)
+        except AssertionError:
+            return self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         place = self._open[-1]
         last = self.blocks[-1].place if self.blocks else None
