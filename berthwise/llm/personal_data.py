@@ -113,6 +113,10 @@ def _account(text: str, cue_end: int) -> tuple[int, int] | None:
 
 
 def _uri(text: str, start: int, scheme_end: int) -> tuple[int, int] | None:
+    if text[scheme_end - 2 : scheme_end] == "//":
+        slash = text.find("/", scheme_end)
+        if text.find("@", scheme_end, slash if slash >= 0 else len(text)) < 0:
+            return None
     rest = _URI_REST.match(text, scheme_end)
     if not rest:
         return None

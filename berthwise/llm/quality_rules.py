@@ -36,9 +36,7 @@ from berthwise import session
 FALSE_REJECTIONS = 0.02
 #: ... with at least this probability, over all strata.
 CONFIDENCE = 0.95
-#: At most so many strata have cutoffs of their own: those with most labelled
-#: good documents.  The others are judged together, as one stratum.
-MOST_STRATA = 50
+#: Strata with too few labelled good documents to prove a cutoff are judged together, as one.
 REST = "\x00others"
 
 MIN_WORDS = 50
@@ -210,7 +208,8 @@ def admitted_cutoffs(
     ).agg(F.count_if(F.col("_quality") == 1).alias("_good"), F.count_if(F.col("_quality") == 0).alias("_bad")).checkpoint()
     sizes = counts.groupBy("_stratum").agg(F.sum("_good").alias("size"))
     everything = sizes.agg(F.sum("size")).first()[0] or 0
-    largest = sizes.filter(F.col("_stratum") != REST).orderBy(F.desc("size"), "_stratum").limit(MOST_STRATA).collect()
+    provable = log((1 - CONFIDENCE) / 2) / log1p(-false_rejections)  # each takes that many labels, which bounds the rows
+    largest = sizes.filter((F.col("_stratum") != REST) & (F.col("size") >= provable)).orderBy(F.desc("size"), "_stratum").collect()
     others = everything - sum(row["size"] for row in largest)
     alone = [row["_stratum"] for row in largest[: strata_alone([row["size"] for row in largest], others, false_rejections)]]
     counts = counts.withColumn("_stratum", F.when(F.col("_stratum").isin(alone), F.col("_stratum")).otherwise(REST))
@@ -255,7 +254,7 @@ def _measured(documents: DataFrame, labels: DataFrame, stratum: str) -> tuple[Da
     session.ensure_checkpoint_dir(documents.sparkSession)
     measured = text_measures(documents.select("doc_id", "text", F.col(stratum).alias("_stratum_value"))).drop("text").checkpoint()
     cutoffs = admitted_cutoffs(measured, labels, "_stratum_value")
-    # at most MOST_STRATA + 1 rows: one map from stratum to cutoffs
+    # a row for each stratum with enough labels, and one for the others: one map from stratum to cutoffs
     entries = F.collect_list(F.struct("_stratum", F.struct(*CUTOFFS).alias("cutoffs")))
     return measured, cutoffs.agg(F.map_from_entries(entries).alias("_cutoffs"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 #: Slices of time; a URL's captures are spread over at most so many tasks.
 SLICES = 200
+LOTS = 10_000
 
 #: Headers of a "not modified" answer that don't replace stored ones: they
 #: describe that answer's own (missing) body or its connection.
@@ -29,7 +30,7 @@ KEPT_HEADERS = [
 ]
 
 #: Query parameters that track visitors and don't change the page.
-TRACKING = r"(?:utm_[a-z]+|fbclid|gclid|ref)"
+TRACKING = r"(?:utm_[a-z]+|fbclid|gclid)"
 
 
 def canonical_url(url: Column) -> Column:
@@ -108,7 +109,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     revisits = taken.filter("status = 304").drop("status", "page").join(sources, "capture_id", "left")
     stored = taken.filter("status = 200").dropDuplicates(["capture_id"]).select(F.col("capture_id").alias("source_id"), F.col("headers").alias("_stored"))
-    joined = revisits.join(stored, "source_id", "left").withColumns(
+    # rows without a source match nothing; dealt by a second key they don't meet in one task
+    lot = F.when(F.col("source_id").isNull(), F.pmod(F.xxhash64("capture_id", "url"), F.lit(LOTS))).otherwise(0)
+    joined = revisits.withColumn("_lot", lot).join(stored.withColumn("_lot", F.lit(0).cast("long")), ["source_id", "_lot"], "left").withColumns(
         {"_old": parse_headers(F.col("_stored")), "_new": parse_headers(F.col("headers"))}
     )
     outcome = (
