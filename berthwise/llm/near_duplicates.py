@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,12 @@ MANTISSA_BITS = 10
 #: Estimates may fall short of the threshold by so many standard deviations.
 DEVIATIONS = 4
 #: Most sketches that one block of comparisons holds on either side.
-BLOCK = 1024
+BLOCK = 8192
 #: About as many full sets are held on either side when pairs are verified.
 CELL = 256
+#: Bytes of full sets on either side, and pairs, when pairs are dense among some documents.
+DENSE_BYTES = 64 << 20
+DENSE_PAIRS = 50_000
 #: Bits of the map that tells which texts are worth reading again (8 MB).
 MAP_BITS = 1 << 26
 
@@ -163,10 +167,15 @@ def _by_hub(pairs: DataFrame) -> DataFrame:
     return pairs.join(spread, "a").select("a", "b", F.col("a").alias("row"), F.pmod(F.xxhash64("b"), "columns").alias("column"))
 
 
-def _by_grid(pairs: DataFrame) -> DataFrame:
-    """Cells for pairs that are dense among some documents: a square of hashed ids."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().count()
-    side = F.lit(-(-members // CELL))
+def _by_grid(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Cells for pairs that are dense among some documents: a square of hashed ids.
+
+    Each set goes to every cell of a row and of a column, so the square has no more
+    cells than memory and even work ask for.
+    """
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    size = 8 * (sketches.join(members, "doc_id", "left_semi").agg(F.sum("n_shingles")).first()[0] or 0)
+    side = F.lit(1 + max(size // DENSE_BYTES, isqrt(pairs.count() // DENSE_PAIRS)))
     return pairs.select("a", "b", F.pmod(F.xxhash64("a"), side).alias("row"), F.pmod(F.xxhash64("b"), side).alias("column"))
 
 
@@ -194,10 +203,10 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return map_stream(ordered, _verify, "src long, dst long")
 
 
-def _hub_pairs(bands: DataFrame) -> DataFrame:
-    """Each member of a band with the band's hub, its smallest doc_id."""
-    hubs = bands.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return bands.join(hubs, ["band", "key"]).filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+def _shared_bands(bands: DataFrame) -> DataFrame:
+    """Members of bands that several documents share, with the band's hub, its smallest doc_id, and its size."""
+    hubs = bands.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    return bands.join(hubs, ["band", "key"])
 
 
 def _compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
@@ -275,11 +284,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = named.join(classes, "set_id").filter("doc_id = first_id").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands").checkpoint()
     bands = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))
 
-    links = _verified(_by_hub(_estimated(_hub_pairs(bands), sketches).checkpoint()), documents).checkpoint()
+    shared = _shared_bands(bands).checkpoint()
+    hub_pairs = shared.filter("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = _verified(_by_hub(_estimated(hub_pairs, sketches).checkpoint()), documents).checkpoint()
     components = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("group_id", "component")
-    rest = _remaining_pairs(bands, sketches, components).checkpoint()
+    rest = _remaining_pairs(shared.filter("members > 2").select("band", "key", "doc_id"), sketches, components).checkpoint()
     if not rest.isEmpty():
-        more = _verified(_by_grid(rest), documents)
+        more = _verified(_by_grid(rest, sketches), documents)
         components = connected_components(links.unionByName(more)).withColumnRenamed("node", "doc_id").withColumnRenamed("group_id", "component")
 
     groups = classes.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
@@ -296,8 +307,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def keep_first_of_groups(documents: DataFrame) -> DataFrame:
     """One row of ``documents`` for each group of near duplicates, all columns kept.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    Of equal texts under one doc_id one stays; rows without a doc_id all stay.
     """
     kept = near_duplicates(documents).filter("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    first = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = documents.join(kept, "doc_id", "left_semi").withColumn("_digest", F.md5("text"))
+    first = first.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
     return first.unionByName(documents.filter("doc_id IS NULL"))
