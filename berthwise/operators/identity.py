@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from berthwise import session
 
+#: Edges per partition; short lists in few partitions make few files in every round.
+PARTITION_EDGES = 500_000
+
 
 def identity_nodes(silver: DataFrame) -> DataFrame:
     """Per silver row, its identifier nodes ('MV:', 'VN:', 'SV:' + trimmed text)."""
@@ -61,6 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = _undirected(edges).checkpoint()
     before, after = None, _fingerprint(current)
     while after != before:
+        current = current.coalesce(1 + after[0] // PARTITION_EDGES)
         current = _undirected(_small_star(_undirected(_large_star(current)).checkpoint())).checkpoint()
         before, after = after, _fingerprint(current)
     labels = current.groupBy("src").agg(F.min("dst").alias("_m"))
