@@ -200,14 +200,54 @@ def to_silver(checked: DataFrame, parsed_at: dt.datetime | Column) -> DataFrame:
     return derived.select(*SILVER_COLUMNS)
 
 
+def _renames(bronze: DataFrame, terminals: DataFrame, layouts: DataFrame, renamed: DataFrame) -> DataFrame:
+    """Bronze rows with ``_renames``: the columns that stand in for missing ones, as (missing, present)."""
+    usual = layout_maps(layouts).select("layout_no", F.explode("field_map").alias("standard_field", "missing"))
+    pairs = (
+        renamed.select("layout_no", "standard_field", sanitize_name(F.col("source_column")).alias("present"))
+        .join(usual, ["layout_no", "standard_field"])
+        .groupBy("layout_no")
+        .agg(F.array_sort(F.collect_set(F.struct("missing", "present"))).alias("_all"))
+    )
+    by_terminal = terminals.join(pairs, "layout_no").select("terminal_no", "_all")
+    joined = bronze.join(F.broadcast(by_terminal), "terminal_no", "left")
+
+    def applies(pair: Column) -> Column:
+        return ~F.map_contains_key("fields", pair["missing"]) & F.map_contains_key("fields", pair["present"])
+
+    return joined.withColumn("_renames", F.filter("_all", applies)).drop("_all")
+
+
+def uses_renamed_columns(bronze: DataFrame, terminals: DataFrame, layouts: DataFrame, renamed: DataFrame) -> DataFrame:
+    """The bronze rows that ``renamed`` columns give a value they lacked."""
+    return _renames(bronze, terminals, layouts, renamed).filter(F.size("_renames") > 0).drop("_renames")
+
+
+def with_renamed_columns(bronze: DataFrame, terminals: DataFrame, layouts: DataFrame, renamed: DataFrame) -> DataFrame:
+    """Bronze with cells of renamed source columns also under their usual names.
+
+    ``renamed`` has (layout_no, source_column, standard_field).  A row that has the usual
+    column keeps it; of several new names present in a row the first in order counts.
+    """
+    pairs = F.coalesce("_renames", F.array().cast("array<struct<missing:string,present:string>>"))
+    names = F.array_distinct(F.transform(pairs, lambda pair: pair["missing"]))
+    first = F.transform(names, lambda name: F.filter(pairs, lambda pair: pair["missing"] == name)[0])
+    added = F.map_from_arrays(names, F.transform(first, lambda pair: F.col("fields")[pair["present"]]))
+    return _renames(bronze, terminals, layouts, renamed).withColumn("fields", F.map_concat("fields", added)).drop("_renames")
+
+
 def build_silver(bronze: DataFrame, terminals: DataFrame, layouts: DataFrame,
-                 parsed_at: dt.datetime = settings.DEFAULT_RUN_CLOCK) -> DataFrame:
+                 parsed_at: dt.datetime = settings.DEFAULT_RUN_CLOCK, renamed: DataFrame | None = None) -> DataFrame:
     """Standardise and validate the newest delivery of every snapshot.
 
     One silver row per kept bronze row; invalid rows stay, flagged by
-    ``is_valid`` and explained by ``error_msg``.
+    ``is_valid`` and explained by ``error_msg``.  ``renamed`` lists source
+    columns that took the place of others (see :func:`with_renamed_columns`).
     """
-    return to_silver(standardized(latest_delivery(bronze), terminals, layouts), parsed_at)
+    newest = latest_delivery(bronze)
+    if renamed is not None:
+        newest = with_renamed_columns(newest, terminals, layouts, renamed)
+    return to_silver(standardized(newest, terminals, layouts), parsed_at)
 
 
 def error_log(silver: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ one task:
 * :func:`latest_per_key` / :func:`first_per_key` are hash aggregates
   (``max_by`` / ``min_by``) that combine partially on the map side, so a hot
   key costs one row per map task before the shuffle.
-* :func:`with_neighbor` finds each row's previous (or next) version in two
+* :func:`with_neighbor` finds each row's previous (or next) version in three
   levels: inside a *block* (one key in one snapshot, bounded by a file's
-  rows) with a window, and across blocks with a window over one row per
-  block.  Only block boundaries meet in the second window.
+  rows), across the blocks of a day, and across days.  Each level hands one
+  row per group to the next, so the largest task holds a key's snapshots of
+  one day or one row for each of its days, never its history.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def with_neighbor(
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value of the neighbouring row.
 
-    Rows of one ``key`` are ordered by ``block`` then ``inner``.  With
+    Rows of one ``key`` are ordered by ``block``, which starts with a time, then ``inner``.  With
     ``following=False`` the neighbour is the row just before, otherwise the
     row just after; the first (last) row gets nulls.
     """
@@ -67,9 +68,13 @@ def with_neighbor(
 
     edge = F.min_by if following else F.max_by
     edges = df.groupBy(key, *block).agg(edge(values, _order_struct(inner)).alias("_edge"))
-    across = Window.partitionBy(key).orderBy(*[direction(c) for c in block])
-    edges = edges.withColumn("_nb_block", F.lag("_edge").over(across)).drop("_edge")
+    edges = edges.withColumn("_day", F.to_date(block[0]))
+    in_day = Window.partitionBy(key, "_day").orderBy(*[direction(c) for c in block])
+    days = edges.groupBy(key, "_day").agg(edge("_edge", _order_struct(block)).alias("_edge"))
+    across = Window.partitionBy(key).orderBy(direction("_day"))
+    days = days.select(key, "_day", F.lag("_edge").over(across).alias("_nb_day"))
+    edges = edges.withColumn("_nb_block", F.lag("_edge").over(in_day)).drop("_edge").join(days, [key, "_day"], "left").drop("_day")
 
     joined = with_inner.join(edges, [key, *block], "left")
-    neighbor = F.coalesce(F.col("_nb_inner"), F.col("_nb_block"))
+    neighbor = F.coalesce("_nb_inner", "_nb_block", "_nb_day")
     return joined.select(*df.columns, *[neighbor[c].alias(prefix + c) for c in cols])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from berthwise.operators import bronze as bronze_ops
 from berthwise import session
-from berthwise.operators import approx, forecast, gold, identity, quality, reports, volumes
+from berthwise.operators import approx, forecast, gold, identity, planning, quality, reports, volumes
 from berthwise.operators import runs as reports_runs
 from berthwise.operators import silver as silver_ops
 from berthwise.plans import refresh
@@ -339,6 +339,23 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports_runs.compare_runs(wh.table("silver_before"), wh.table("silver"))
 
 
+#: Layout 7 renamed its carrier column; the configured layout has only the old name.
+RENAMED_COLUMNS = [(7, "선사 코드", "carrier")]
+
+
+def repair_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history repaired after a renamed carrier column: rows whose carrier or call key changed."""
+    t, wh = _loaded(spark, data_dir, "repair")
+    refresh.publish_gold(wh, REFRESH_DAY, t.run_clock)
+    renamed = spark.createDataFrame(RENAMED_COLUMNS, "layout_no int, source_column string, standard_field string")
+    return refresh.repair_renamed_columns(wh, t.terminals, t.layouts, renamed, REFRESH_DAY, t.run_clock)
+
+
+def workload_plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal and date, the workload planned the morning before against the final one."""
+    return planning.workload_plan_accuracy(ScheduleTables(spark, data_dir).integrated)
+
+
 def upsert_current_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state table of calls, merged with a landing batch instead of rebuilt."""
     t, wh = _loaded(spark, data_dir, "upsert")

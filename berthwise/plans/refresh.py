@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from berthwise import session, settings
 from berthwise.functions import keys
 from berthwise.operators import bronze as bronze_ops
-from berthwise.operators import gold
+from berthwise.operators import gold, runs
 from berthwise.operators import silver as silver_ops
 from berthwise.sinks import tables as sink
+from berthwise.sources import files as file_tools
+from berthwise.sources import landing
 from berthwise.sources.landing import LandingBatch
 
 PARTITION = "snapshot_date"
@@ -75,8 +77,8 @@ def rebuild_bronze(wh: Warehouse, rows: DataFrame) -> None:
     """
     fresh = _with_day(bronze_ops.bronze_rows(rows)).filter(F.col(PARTITION).isNotNull())
     stored = wh.read("bronze")
+    days = rows.select(F.to_date(keys.snapshot_time(F.col("file_name"))).alias(PARTITION)).distinct()
     if stored is not None:
-        days = rows.select(F.to_date(keys.snapshot_time(F.col("file_name"))).alias(PARTITION)).distinct()
         received = rows.select(F.col("file_name").alias("source_file_name"), F.col("staged_at").alias("ingested_at")).distinct()
         others = stored.join(days, PARTITION, "left_semi").join(received, ["source_file_name", "ingested_at"], "left_anti")
         fresh = bronze_ops.earliest_of_equal(others.unionByName(fresh))
@@ -84,21 +86,22 @@ def rebuild_bronze(wh: Warehouse, rows: DataFrame) -> None:
 
 
 def rebuild_silver(wh: Warehouse, snapshots: DataFrame, terminals: DataFrame, layouts: DataFrame,
-                   parsed_at: dt.datetime) -> None:
+                   parsed_at: dt.datetime, renamed: DataFrame | None = None) -> None:
     """Rebuild silver for the given snapshots (snapshot_id, snapshot_date) from bronze."""
     days = snapshots.select(PARTITION).distinct()
 
     def of_snapshots(table: DataFrame) -> DataFrame:
         return table.join(days, PARTITION, "left_semi").join(snapshots.select("snapshot_id"), "snapshot_id", "left_semi")
 
-    rebuilt = _with_day(silver_ops.build_silver(of_snapshots(wh.table("bronze")), terminals, layouts, parsed_at))
+    rebuilt = _with_day(silver_ops.build_silver(of_snapshots(wh.table("bronze")), terminals, layouts, parsed_at, renamed))
     stored = wh.read("silver")
     if stored is not None:
         others = stored.join(days, PARTITION, "left_semi").join(snapshots.select("snapshot_id"), "snapshot_id", "left_anti")
         rebuilt = rebuilt.unionByName(others)
-    sink.replace_partitions(rebuilt, wh.path("silver"), [PARTITION])
-    errors = silver_ops.error_log(of_snapshots(wh.table("silver")))
-    sink.append_new(errors, wh.path("error_log"), ["bronze_row_id", "row_hash"])
+    sink.replace_partitions(rebuilt, wh.path("silver"), [PARTITION], days)
+    invalid = of_snapshots(wh.table("silver")).filter(~F.col("is_valid"))
+    errors = invalid.select(*silver_ops.ERROR_LOG_COLUMNS, PARTITION)
+    sink.append_new(errors, wh.path("error_log"), ["bronze_row_id", "row_hash"], [PARTITION])
 
 
 def load_history(wh: Warehouse, rows: DataFrame, terminals: DataFrame, layouts: DataFrame,
@@ -184,6 +187,59 @@ def full_refresh(wh: Warehouse, files: DataFrame, terminals: DataFrame, layouts:
     return wh.table("hourly_workload")
 
 
+def repair_renamed_columns(wh: Warehouse, terminals: DataFrame, layouts: DataFrame, renamed: DataFrame, as_of: dt.date,
+                           run_clock: dt.datetime = settings.DEFAULT_RUN_CLOCK) -> DataFrame:
+    """Bring stored history in line after terminals renamed source columns.
+
+    Only snapshots with rows that a renamed column gives a value are rebuilt in silver and
+    the error log; gold is published anew.  Returns integrated rows whose carrier or call
+    key changed, with both values.
+    """
+    before = wh.table("integrated_schedule")
+    affected = silver_ops.uses_renamed_columns(wh.table("bronze"), terminals, layouts, renamed)
+    snapshots = affected.select("snapshot_id", PARTITION).distinct().checkpoint()
+    days = snapshots.select(PARTITION).distinct()
+    rebuild_silver(wh, snapshots, terminals, layouts, run_clock, renamed)
+    invalid = wh.table("silver").join(days, PARTITION, "left_semi").filter(~F.col("is_valid"))
+    sink.replace_partitions(invalid.select(*silver_ops.ERROR_LOG_COLUMNS, PARTITION), wh.path("error_log"), [PARTITION], days)
+    publish_gold(wh, as_of, run_clock)
+    return runs.changed_identities(before, wh.table("integrated_schedule"))
+
+
+def refresh_from_folder(wh: Warehouse, folder: str, terminals: DataFrame, layouts: DataFrame, as_of: dt.date,
+                        run_clock: dt.datetime = settings.DEFAULT_RUN_CLOCK) -> int:
+    """One refresh with the files that are new or changed in a landing folder.
+
+    Returns how many there were.  Files are noted as done at the very end, so a run that
+    stopped takes them up again; a run without new files changes nothing.
+    """
+    folder = file_tools.qualified(wh.spark, folder)
+    listing = landing.list_landing_folder(wh.spark, folder)
+    done = wh.read("landed_files")
+    fresh = listing if done is None else listing.join(done, landing.LISTING, "left_anti")
+    found = fresh.count()
+    if found:
+        files = landing.read_landing_folder(wh.spark, folder, fresh)
+        full_refresh(wh, files, terminals, layouts, as_of, run_clock, folder)
+        sink.append_new(fresh, wh.path("landed_files"), landing.LISTING)
+    return found
+
+
+def report_new_alerts(wh: Warehouse) -> DataFrame:
+    """What changed in the change history since it was last reported, as the table ``new_alerts``.
+
+    The first report of a warehouse holds its whole history.  The reported version is noted
+    after the alerts are stored, so a run that stopped reports the same changes again.
+    """
+    reported = file_tools.read_text(wh.spark, wh.path("reported_history"))
+    current = sink.current_version(wh.spark, wh.path("change_history"))
+    after = sink.read_version(wh.spark, wh.path("change_history"), current)
+    before = sink.read_version(wh.spark, wh.path("change_history"), reported) if reported else after.limit(0)
+    sink.publish(runs.history_alerts(before, after), wh.path("new_alerts"))
+    file_tools.replace_text(wh.spark, wh.path("reported_history"), current)
+    return wh.table("new_alerts")
+
+
 def upsert_current_calls(wh: Warehouse, batch_snapshots: DataFrame, state_in: str | None, state_out: str,
                          integrated: str = "integrated_schedule") -> DataFrame:
     """Merge the newest version of every call into a current-state table.
@@ -203,7 +259,7 @@ def upsert_current_calls(wh: Warehouse, batch_snapshots: DataFrame, state_in: st
     if state is None:
         merged = gold.latest_versions(integrated)
     else:
-        snaps = F.broadcast(batch_snapshots.select("snapshot_id").distinct())
+        snaps = batch_snapshots.select("snapshot_id").distinct()
         touched = integrated.join(snaps, "snapshot_id", "left_semi").select("gold_key")
         touched = touched.unionByName(state.join(snaps, "snapshot_id", "left_semi").select("gold_key")).distinct()
         refreshed = gold.latest_versions(integrated.join(touched, "gold_key", "left_semi"))

@@ -5,24 +5,31 @@ made safe to repeat:
 
 * appends first drop rows whose key is already stored (``left_anti``);
 * replacements overwrite whole partitions with Spark's dynamic partition
-  overwrite, so only the partitions present in the batch are rewritten;
-* published tables are one such partition, so the old version stays readable
-  until all tasks of the new one have finished.
+  overwrite; a partition that ends up empty keeps a placeholder row, which
+  readers don't see, so it is overwritten like the others;
+* a published table is a folder of versions.  Each publish writes a new one and
+  then moves a small pointer file to it, so readers see the old table or the new
+  one, also when either is empty, and never a mix.  Old versions stay for readers
+  that still use them and for comparisons; delete them by age, as the store allows.
 
 Spark commits a write only when all its tasks finish, and a rerun converges.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from berthwise.sources import files
 
-#: Constant partition column of published tables; :func:`read_or_none` hides it.
-PUBLISHED = "_published"
+#: Names the version of a published table that readers get.
+POINTER = "CURRENT"
+#: Marks rows that only keep their partition in place.
+PLACEHOLDER = "_placeholder"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -33,16 +40,44 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The version of a published table that readers get now."""
+    return files.read_text(spark, f"{path}/{POINTER}")
+
+
+def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/{version}")
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path).drop(PUBLISHED) if table_exists(spark, path) else None
+    """A stored table, published or not; None if it was never written."""
+    version = current_version(spark, path)
+    if version:
+        return read_version(spark, path, version)
+    if not table_exists(spark, path):
+        return None
+    table = spark.read.parquet(path)
+    if PLACEHOLDER not in table.columns:
+        return table
+    return table.filter(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
 
 
 def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> int:
-    """Append rows whose ``key`` is not stored yet; returns the rows appended."""
+    """Append rows whose ``key`` is not stored yet; returns the rows appended.
+
+    Only the partitions that ``df`` falls into are compared, so the partition
+    columns must follow from the key.
+    """
     spark = df.sparkSession
     stored = read_or_none(spark, path)
-    fresh = df if stored is None else df.join(stored.select(*key).distinct(), list(key), "left_anti")
-    fresh = fresh.cache()
+    fresh = df
+    if stored is not None:
+        known = stored.select(*{*key, *partition_by})
+        for column in partition_by:
+            same = known.join(df.select(column).distinct(), column, "left_semi")
+            known = same.unionByName(known.filter(F.col(column).isNull()))
+        fresh = df.join(known.select(*key).distinct(), list(key), "left_anti")
+    fresh = fresh.withColumn(PLACEHOLDER, F.lit(False)).cache()
     try:
         n = fresh.count()
         if n or stored is None:
@@ -55,20 +90,31 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Seque
         fresh.unpersist()
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; others stay untouched."""
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], partitions: DataFrame | None = None) -> None:
+    """Overwrite the partitions present in ``df``; others stay untouched.
+
+    ``partitions`` (with the partition columns) names partitions to overwrite even
+    where ``df`` has no rows for them; those become empty.
+    """
     spark = df.sparkSession
+    rows = df.withColumn(PLACEHOLDER, F.lit(False))
+    if partitions is not None:
+        kept = partitions.select(*partition_by).distinct().withColumn(PLACEHOLDER, F.lit(True))
+        rows = rows.unionByName(kept, allowMissingColumns=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def publish(df: DataFrame, path: str) -> None:
-    """Rebuild a serving table in full; a run that fails leaves the old one."""
-    replace_partitions(df.withColumn(PUBLISHED, F.lit(1)), path, [PUBLISHED])
+def publish(df: DataFrame, path: str) -> str:
+    """Rebuild a serving table in full and return its version; a run that fails leaves the old one."""
+    version = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    files.replace_text(df.sparkSession, f"{path}/{POINTER}", version)
+    return version
 
 
 def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,

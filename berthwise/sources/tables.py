@@ -30,9 +30,9 @@ def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("file_name", F.col("row_no").cast("int").alias("row_no"), "fields", _ts("staged_at"))
 
 
-def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_files(spark: SparkSession, data_dir: str, name: str = "landing_files") -> DataFrame:
     """Raw landed files, shaped like a binary-file listing."""
-    df = read_table(spark, data_dir, "landing_files")
+    df = read_table(spark, data_dir, name)
     return df.select("path", _ts("modification_time"), "length", "content")
 
 

@@ -95,6 +95,31 @@ def test_failed_publish_leaves_the_old_table(spark):
     assert sink.read_or_none(spark, path).collect() == [(0,)]
 
 
+def test_empty_tables_and_days_replace_full_ones(spark):
+    """Made-up rows of two days, of which one becomes empty and fills up again."""
+    root = session.work_folder(spark, "emptied")
+    for size in (0, 3, 0):
+        old = sink.read_or_none(spark, f"{root}/table")
+        before = None if old is None else old.count()
+        sink.publish(spark.range(size), f"{root}/table")
+        assert sink.read_or_none(spark, f"{root}/table").count() == size
+        assert old is None or old.count() == before  # a reader that began before keeps its version
+    rows = spark.createDataFrame([(1, "mon"), (2, "tue")], "id long, day string")
+    for kept, left in (("true", {1, 2}), ("day = 'mon'", {1}), ("day = 'tue'", {2}), ("false", set())):
+        sink.replace_partitions(rows.filter(kept), f"{root}/days", ["day"], rows.select("day"))
+        assert {r.id for r in sink.read_or_none(spark, f"{root}/days").collect()} == left
+
+
+def test_day_schedule_of_a_day_without_calls_is_empty(spark, inputs):
+    rows, terminals, layouts = inputs
+    wh = refresh.Warehouse(spark, session.work_folder(spark, "quiet"))
+    refresh.load_history(wh, rows, terminals, layouts, NOON)
+    busy = wh.table("silver").filter("eta_work_date IS NOT NULL").agg(F.max("eta_work_date")).first()[0]
+    for day, has_calls in ((busy, True), (dt.date(1999, 1, 1), False)):
+        refresh.publish_gold(wh, day, NOON)
+        assert (wh.table("day_schedule").count() > 0) == has_calls
+
+
 def test_readable_redelivery_clears_the_file_error(spark):
     wh = refresh.Warehouse(spark, session.work_folder(spark, "errors"))
     schema = "path string, modification_time timestamp, length long, content binary"
