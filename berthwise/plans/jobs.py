@@ -19,6 +19,7 @@ from berthwise.operators import runs as reports_runs
 from berthwise.operators import silver as silver_ops
 from berthwise.plans import refresh
 from berthwise.plans.tables import ScheduleTables
+from berthwise.sinks import tables as sink
 from berthwise.sources import landing, tables
 from berthwise.sources.landing import LandingBatch
 
@@ -30,7 +31,9 @@ FRESHNESS_MOMENT = dt.datetime(2026, 6, 29, 0, 0, 0)
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows as bronze: lineage ids, row and file hashes, once per distinct delivered content."""
-    return bronze_ops.load_bronze(ScheduleTables(spark, data_dir).rows)
+    wh = _warehouse(spark, "bronze")
+    refresh.append_bronze(wh, ScheduleTables(spark, data_dir).rows)
+    return wh.table("bronze").select(*bronze_ops.BRONZE_COLUMNS)
 
 
 def bronze_snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +94,13 @@ def validate_schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, validated silver schedule from each snapshot's newest delivery."""
-    return ScheduleTables(spark, data_dir).silver
+    """The typed, validated silver schedule from each snapshot's newest delivery, stored with its error log."""
+    return _loaded(spark, data_dir, "silver")[1].table("silver").select(*silver_ops.SILVER_COLUMNS)
 
 
 def silver_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid silver rows with lineage and error message."""
-    return ScheduleTables(spark, data_dir).errors
+    """Invalid silver rows with lineage and error message, from the stored error log."""
+    return _loaded(spark, data_dir, "errors")[1].table("error_log").select(*silver_ops.ERROR_LOG_COLUMNS)
 
 
 def validity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,25 +136,32 @@ def assign_gold_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.assign_gold_keys(ScheduleTables(spark, data_dir).silver)
 
 
+def _published(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """``table`` as readers find it once it is published."""
+    wh = _warehouse(spark, name)
+    sink.publish(table, wh.path(name))
+    return wh.table(name)
+
+
 def build_integrated_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every call with durations and the call identity."""
-    return ScheduleTables(spark, data_dir).integrated
+    return _published(spark, "integrated_schedule", ScheduleTables(spark, data_dir).integrated)
 
 
 def build_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and changed versions of each call with previous values and one change label."""
-    return ScheduleTables(spark, data_dir).history.select(*gold.CHANGE_HISTORY_COLUMNS)
+    return _published(spark, "change_history", ScheduleTables(spark, data_dir).history.select(*gold.CHANGE_HISTORY_COLUMNS))
 
 
 def build_hourly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated workload per terminal and clock hour from the newest workable versions."""
-    return ScheduleTables(spark, data_dir).hourly
+    return _published(spark, "hourly_workload", ScheduleTables(spark, data_dir).hourly)
 
 
 def build_day_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each call whose operating day is the report day."""
     t = ScheduleTables(spark, data_dir)
-    return gold.day_schedule(t.integrated, DAY_SCHEDULE_DATE, t.run_clock)
+    return _published(spark, "day_schedule", gold.day_schedule(t.integrated, DAY_SCHEDULE_DATE, t.run_clock))
 
 
 def daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,12 +369,12 @@ def workload_plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state table of calls, merged with a landing batch instead of rebuilt."""
     t, wh = _loaded(spark, data_dir, "upsert")
-    refresh.publish_gold(wh, REFRESH_DAY, t.run_clock)
-    refresh.upsert_current_calls(wh, spark.createDataFrame([], "snapshot_id string"), None, "current_calls_0")
+    none = spark.createDataFrame([], "snapshot_id string")
+    refresh.upsert_current_calls(wh, none, None, "current_calls_0", gold.integrated_schedule(wh.table("silver"), t.run_clock))
     staged = refresh.stage_landing(wh, tables.landing_files(spark, data_dir), t.terminals)
     snaps = refresh.apply_batch(wh, staged, t.terminals, t.layouts, t.run_clock)
-    refresh.publish_gold(wh, REFRESH_DAY, t.run_clock)
-    state = refresh.upsert_current_calls(wh, snaps, "current_calls_0", "current_calls_1")
+    versions = gold.integrated_schedule(wh.table("silver"), t.run_clock)
+    state = refresh.upsert_current_calls(wh, snaps, "current_calls_0", "current_calls_1", versions)
     return state.select("gold_key", "bronze_row_id", "snapshot_id", "terminal_id", "eta", "etd", "total_workload", "row_hash")
 
 

@@ -241,19 +241,17 @@ def report_new_alerts(wh: Warehouse) -> DataFrame:
 
 
 def upsert_current_calls(wh: Warehouse, batch_snapshots: DataFrame, state_in: str | None, state_out: str,
-                         integrated: str = "integrated_schedule") -> DataFrame:
+                         versions: DataFrame) -> DataFrame:
     """Merge the newest version of every call into a current-state table.
 
     ``state_in`` names the stored state (or None for the first run) and
     ``state_out`` the table the merged state is written to; writing to a
     new table keeps the old state readable until the merge has committed.
     Keys touched by the batch (present in a batch snapshot, or whose stored
-    version came from a replaced snapshot) are recomputed from the stored
-    integrated schedule; all other stored keys are carried over unchanged.
+    version came from a replaced snapshot) are recomputed from ``versions``, the
+    integrated schedule after the batch, which may be stored or still a plan over
+    silver; all other stored keys are carried over unchanged.
     """
-    versions = wh.table(integrated)
-    if PARTITION in versions.columns:
-        versions = versions.drop(PARTITION)
     integrated = versions.select(*gold.INTEGRATED_COLUMNS)
     state = wh.read(state_in) if state_in else None
     if state is None:

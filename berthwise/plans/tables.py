@@ -8,7 +8,7 @@ caller runs an action on the returned DataFrame.
 Layers are not cached, so a report computes only the rows and columns it asks
 for.  The exception is the change history, which compares each version with the
 one before and so reads the integrated schedule several times; it works on a
-persisted copy (memory, spilling to disk; lost blocks are recomputed).  A
+copy stored in the work folder, of which each read takes only its columns.  A
 deployment that stores gold tables (:mod:`berthwise.plans.refresh`) reads those
 instead.
 """
@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from berthwise import session, settings
@@ -67,8 +66,9 @@ class ScheduleTables:
     @cached_property
     def history(self) -> DataFrame:
         """Change history with ``snapshot_time`` kept for reports."""
-        versions = self.integrated.persist(StorageLevel.MEMORY_AND_DISK)
-        return gold.change_history_rows(versions, self.run_clock)
+        stored = session.work_folder(self.spark, "versions") + "/integrated"
+        self.integrated.write.parquet(stored)
+        return gold.change_history_rows(self.spark.read.parquet(stored), self.run_clock)
 
     @cached_property
     def latest(self) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -77,17 +77,10 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: Seque
             same = known.join(df.select(column).distinct(), column, "left_semi")
             known = same.unionByName(known.filter(F.col(column).isNull()))
         fresh = df.join(known.select(*key).distinct(), list(key), "left_anti")
-    fresh = fresh.withColumn(PLACEHOLDER, F.lit(False)).cache()
-    try:
-        n = fresh.count()
-        if n or stored is None:
-            writer = fresh.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-        return n
-    finally:
-        fresh.unpersist()
+    appended = Observation()
+    counted = fresh.withColumn(PLACEHOLDER, F.lit(False)).observe(appended, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return appended.get["rows"]
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], partitions: DataFrame | None = None) -> None:
