@@ -426,15 +426,34 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ensemble forecast 18 months ahead; also writes the forecast and backtest tables."""
-    monthly = _monthly(spark, data_dir).cache()
-    indicators = tables.market_indicators(spark, data_dir)
     wh = _warehouse(spark, "forecast")
-    forecast.forecast(monthly, indicators).write.parquet(wh.path("forecast_output"))
-    forecast.backtest(monthly, indicators, BACKTEST_ORIGIN).write.parquet(wh.path("forecast_backtest"))
-    forecast.rollup_forecast(wh.table("forecast_output")).write.parquet(wh.path("forecast_rollup"))
+    sink.publish(forecast.by_month(_series_forecast(spark, data_dir)), wh.path("forecast_output"))
+    sink.publish(forecast_backtest(spark, data_dir), wh.path("forecast_backtest"))
     return wh.table("forecast_output")
 
 
+def _series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = tables.throughput_history(spark, data_dir)
+    series = volumes.reported_series(history, tables.terminals(spark, data_dir))
+    return forecast.forecast_series(series, tables.market_indicators(spark, data_dir))
+
+
+def throughput_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts by reporting period, month and year, beside the volume already reported."""
+    wh = _warehouse(spark, "outlook")
+    sink.publish(_series_forecast(spark, data_dir), wh.path("series_forecast"))
+    sink.publish(forecast.outlook(wh.table("series_forecast"), _monthly(spark, data_dir)), wh.path("outlook"))
+    return wh.table("outlook")
+
+
+def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per terminal, how often actual volumes fell inside the backtest's prediction intervals."""
+    wh = _warehouse(spark, "intervals")
+    intervals = forecast.forecast_intervals(_monthly(spark, data_dir), tables.market_indicators(spark, data_dir), BACKTEST_ORIGIN)
+    sink.publish(intervals, wh.path("forecast_intervals"))
+    return forecast.interval_coverage(wh.table("forecast_intervals"))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-split backtest of the ensemble against the seasonal baseline per terminal."""
     monthly = _monthly(spark, data_dir).cache()
