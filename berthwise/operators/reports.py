@@ -405,3 +405,39 @@ def berth_idle_gaps(workable: DataFrame) -> DataFrame:
         raw_hours(F.col("idle_from"), F.col("eta")).alias("idle_hours"),
         F.col("gold_key").alias("next_gold_key"),
     )
+
+
+def daily_change_digest(integrated: DataFrame, history: DataFrame) -> DataFrame:
+    """Changes of each kind per terminal and operating day of the reporting snapshot.
+
+    ``history`` needs ``snapshot_time``.  Days with snapshots but no changes show zeros.
+    """
+    day = F.to_date(F.col("snapshot_time") - F.make_interval(hours=F.lit(settings.WORK_DAY_START_HOUR))).alias("operating_day")
+    counts = history.groupBy("terminal_id", day).agg(
+        *[F.count_if(F.col("change_detail") == label).alias(label.lower()) for label in settings.CHANGE_LABELS]
+    )
+    days = integrated.select("terminal_id", day).distinct()
+    return days.join(counts, ["terminal_id", "operating_day"], "left").fillna(0)
+
+
+#: An arrival counts as announced early from this many hours ahead.
+EARLY_HOURS = 48
+
+
+def carrier_delivery_punctuality(integrated: DataFrame) -> DataFrame:
+    """Per carrier, the share of its calls whose first published arrival came early enough.
+
+    A call belongs to the carrier of its last version; only versions with an arrival count.
+    First and last version come from one aggregate, which combines before the shuffle.
+    """
+    order = F.struct(*settings.VERSION_ORDER)
+    ahead = F.col("eta") >= F.col("snapshot_time") + F.make_interval(hours=F.lit(EARLY_HOURS))
+    calls = integrated.filter(F.col("eta").isNotNull()).groupBy("gold_key").agg(
+        F.min_by(F.struct(ahead.alias("early")), order)["early"].alias("early"),
+        F.max_by(F.struct("carrier"), order)["carrier"].alias("carrier"),
+    )
+    return calls.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if("early").alias("early_calls"),
+        (F.count_if("early") / F.count(F.lit(1))).alias("early_share"),
+    )

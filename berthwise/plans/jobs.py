@@ -281,6 +281,17 @@ def versions_per_call(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.versions_per_call(t.integrated, t.history)
 
 
+def daily_change_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each kind per terminal and operating day, for the morning briefing."""
+    t = ScheduleTables(spark, data_dir)
+    return reports.daily_change_digest(t.integrated, t.history)
+
+
+def carrier_delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, how many calls were announced at least 48 hours before they arrive."""
+    return reports.carrier_delivery_punctuality(ScheduleTables(spark, data_dir).integrated)
+
+
 def work_date_rollover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls split into two keys because their arrival crossed the 06:00 day boundary."""
     t = ScheduleTables(spark, data_dir)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from berthwise import session
-from berthwise.operators import bronze, gold, planning, runs, silver
+from berthwise.operators import bronze, gold, planning, reports, runs, silver
 from berthwise.plans import jobs, refresh
 from berthwise.plans.tables import ScheduleTables
 from tests.test_landing_and_refresh import HTML, _terminals
@@ -130,3 +130,30 @@ def test_plan_accuracy_equals_one_build_per_day(tables):
         day += dt.timedelta(days=1)
     assert found.keys() == expected.keys() and len(found) > 20
     assert all(a == pytest.approx(b, abs=0.13) for key in found for a, b in zip(found[key], expected[key]))
+
+
+def test_digest_and_punctuality_equal_plain_counts(tables):
+    integrated, history = tables.integrated.cache(), tables.history.cache()
+    rows, changes = integrated.collect(), history.collect()
+    shift = dt.timedelta(hours=6)
+    expected = {(r.terminal_id, (r.snapshot_time - shift).date()): defaultdict(int) for r in rows}
+    for r in changes:
+        expected[r.terminal_id, (r.snapshot_time - shift).date()][r.change_detail.lower()] += 1
+    digest = reports.daily_change_digest(integrated, history).collect()
+    assert len(digest) == len(expected)
+    for r in digest:
+        counts = r.asDict()
+        wanted = expected[counts.pop("terminal_id"), counts.pop("operating_day")]
+        assert counts == {label: wanted[label] for label in counts}
+    assert sum(sum(r[2:]) for r in digest) == len(changes)
+
+    calls = defaultdict(list)
+    for r in rows:
+        if r.eta:
+            calls[r.gold_key].append(r)
+    shares = defaultdict(list)
+    for versions in calls.values():
+        versions.sort(key=lambda r: (r.snapshot_time, r.snapshot_id, r.source_row_number))
+        shares[versions[-1].carrier].append(versions[0].eta - versions[0].snapshot_time >= dt.timedelta(hours=48))
+    found = {r.carrier: (r.calls, r.early_calls, r.early_share) for r in reports.carrier_delivery_punctuality(integrated).collect()}
+    assert found == {carrier: (len(early), sum(early), sum(early) / len(early)) for carrier, early in shares.items()}
