@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthwise import settings
-from berthwise.functions.times import raw_hours, round_div
+from berthwise.functions.times import hours_between, raw_hours, round_div
 from berthwise.operators import gold
 from berthwise.operators.versions import latest_per_key, with_neighbor
 
@@ -441,3 +441,35 @@ def carrier_delivery_punctuality(integrated: DataFrame) -> DataFrame:
         F.count_if("early").alias("early_calls"),
         (F.count_if("early") / F.count(F.lit(1))).alias("early_share"),
     )
+
+
+def change_workload_impact(history: DataFrame) -> DataFrame:
+    """Work that each changed version moves between terminals and clock hours.
+
+    A version puts the same hourly rate on every clock hour it touches, so sums and
+    differences follow from the number of hours and of common hours; no hour becomes a row.
+    """
+    def side(prefix: str) -> dict[str, Column]:
+        eta, etd = F.col(f"{prefix}eta"), F.col(f"{prefix}etd")
+        total = sum(F.coalesce(F.col(prefix + c).cast("long"), F.lit(0)) for c in settings.COUNT_FIELDS)
+        stay = hours_between(eta, etd)
+        works = F.coalesce((etd > eta) & (total > 0) & (stay > 0), F.lit(False))
+        return {
+            f"_{prefix}rate": F.when(works, total / stay).otherwise(0.0),
+            f"_{prefix}first": F.when(works, F.floor(F.unix_timestamp(eta) / 3600)),
+            f"_{prefix}last": F.when(works, F.floor(F.unix_timestamp(etd) / 3600)),
+        }
+
+    def hours(first: Column, last: Column) -> Column:
+        return F.greatest(F.coalesce(last - first + 1, F.lit(0)), F.lit(0))
+
+    rows = history.filter(F.col("change_type") == "CHANGED").withColumns(side("") | side("prev_"))
+    after, before = F.col("_rate") * hours(F.col("_first"), F.col("_last")), F.col("_prev_rate") * hours(F.col("_prev_first"), F.col("_prev_last"))
+    both_work = F.col("_first").isNotNull() & F.col("_prev_first").isNotNull() & F.col("terminal_id").eqNullSafe(F.col("prev_terminal_id"))
+    common = F.when(both_work, hours(F.greatest("_first", "_prev_first"), F.least("_last", "_prev_last"))).otherwise(0)
+    only = F.col("_rate") * (hours(F.col("_first"), F.col("_last")) - common) + F.col("_prev_rate") * (hours(F.col("_prev_first"), F.col("_prev_last")) - common)
+    return rows.select(
+        "bronze_row_id", "gold_key", "terminal_id", "prev_terminal_id", "change_detail",
+        before.alias("workload_before"), after.alias("workload_after"),
+        (only + common * F.abs(F.col("_rate") - F.col("_prev_rate"))).alias("moved_workload"),
+    )

@@ -292,6 +292,11 @@ def carrier_delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFram
     return reports.carrier_delivery_punctuality(ScheduleTables(spark, data_dir).integrated)
 
 
+def change_workload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per changed version, the work it moves between terminals and hours."""
+    return reports.change_workload_impact(ScheduleTables(spark, data_dir).history)
+
+
 def work_date_rollover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls split into two keys because their arrival crossed the 06:00 day boundary."""
     t = ScheduleTables(spark, data_dir)

@@ -157,3 +157,24 @@ def test_digest_and_punctuality_equal_plain_counts(tables):
         shares[versions[-1].carrier].append(versions[0].eta - versions[0].snapshot_time >= dt.timedelta(hours=48))
     found = {r.carrier: (r.calls, r.early_calls, r.early_share) for r in reports.carrier_delivery_punctuality(integrated).collect()}
     assert found == {carrier: (len(early), sum(early), sum(early) / len(early)) for carrier, early in shares.items()}
+
+
+def test_change_impact_equals_comparing_hour_by_hour(tables):
+    history = tables.history.filter("change_type = 'CHANGED'").cache()
+
+    def spread(terminal, eta, etd, total, stay):
+        if not (eta and etd and etd > eta and total > 0 and stay > 0):
+            return {}
+        first, last = (int(t.replace(tzinfo=dt.UTC).timestamp()) // 3600 for t in (eta, etd))
+        return {(terminal, hour): total / stay for hour in range(first, last + 1)}
+
+    found = {r.bronze_row_id: r for r in reports.change_workload_impact(history).collect()}
+    changes = history.collect()
+    assert len(found) == len(changes) > 10
+    for r in changes:
+        new = spread(r.terminal_id, r.eta, r.etd, r.total_workload, r.stay_hours)
+        stay = round((r.prev_etd - r.prev_eta).total_seconds() / 3600, 2) if r.prev_eta and r.prev_etd else None
+        old = spread(r.prev_terminal_id, r.prev_eta, r.prev_etd, sum(x or 0 for x in (r.prev_discharge, r.prev_loading, r.prev_shift)), stay)
+        moved = sum(abs(new.get(k, 0) - old.get(k, 0)) for k in new.keys() | old.keys())
+        got = found[r.bronze_row_id]
+        assert (got.workload_before, got.workload_after, got.moved_workload) == pytest.approx((sum(old.values()), sum(new.values()), moved), rel=1e-6, abs=1e-6)
