@@ -9,7 +9,6 @@ repeated without the ones before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from berthwise import session
 from berthwise.llm import byte_pair_encoding, near_duplicates, packing, personal_data, quality_rules, toxicity
