@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from berthwise.llm import (
-    byte_pair_encoding, jobs, main_text, near_duplicates, packing, personal_data, quality_classifier, quality_rules,
+    byte_pair_encoding, jobs, near_duplicates, packing, personal_data, quality_classifier, quality_rules,
     revisits, top_k_search, toxicity,
 )
 from tests.llm.test_text_helpers import WORD, plain_shingles
