@@ -10,8 +10,10 @@
    many comparisons as it has members.
 4. Pairs whose similarity, estimated from the registers and corrected for
    chance agreement, comes near the threshold are verified on the full sets.
-5. Bands that still hold several groups are searched once more, each member
-   outside the largest group against all others, in blocks of bounded size.
+5. Bands that still hold several groups are searched once more.  Bands with the
+   same largest group are searched together: each member outside that group
+   against all others, in blocks of bounded size that hold the full sets.  Only
+   links that join two groups leave a block, however alike its members are.
 
 Links join documents into groups.  A pair at the threshold shares no band with
 a probability below one in 100,000, and more similar pairs even less often.
@@ -21,7 +23,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,13 +43,11 @@ BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 #: Estimates may fall short of the threshold by so many standard deviations.
 DEVIATIONS = 4
-#: Most sketches that one block of comparisons holds on either side.
-BLOCK = 8192
-#: About as many full sets are held on either side when pairs are verified.
+#: About as many full sets are held together when the pairs of a hub are verified.
 CELL = 256
-#: Bytes of full sets on either side, and pairs, when pairs are dense among some documents.
-DENSE_BYTES = 64 << 20
-DENSE_PAIRS = 50_000
+#: A block of the second search has about so many sets, and bytes of them, on either side.
+BLOCK = 1024
+BLOCK_BYTES = 64 << 20
 #: Bits of the map that tells which texts are worth reading again (8 MB).
 MAP_BITS = 1 << 26
 
@@ -167,16 +166,18 @@ def _by_hub(pairs: DataFrame) -> DataFrame:
     return pairs.join(spread, "a").select("a", "b", F.col("a").alias("row"), F.pmod(F.xxhash64("b"), "columns").alias("column"))
 
 
-def _by_grid(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Cells for pairs that are dense among some documents: a square of hashed ids.
+def _full_sets(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """Rows of ``ids`` with the full shingle set of the document ``b``."""
+    wanted = documents.sparkSession.sparkContext.broadcast(_bit_map(ids))
 
-    Each set goes to every cell of a row and of a column, so the square has no more
-    cells than memory and even work ask for.
-    """
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    size = 8 * (sketches.join(members, "doc_id", "left_semi").agg(F.sum("n_shingles")).first()[0] or 0)
-    side = F.lit(1 + max(size // DENSE_BYTES, isqrt(pairs.count() // DENSE_PAIRS)))
-    return pairs.select("a", "b", F.pmod(F.xxhash64("a"), side).alias("row"), F.pmod(F.xxhash64("b"), side).alias("column"))
+    def shingles(batch: pa.RecordBatch) -> dict[str, list]:
+        spots = batch["spot"].to_numpy()
+        chosen = pa.array((wanted.value[spots >> 3] >> (spots & 7) & 1).astype(bool))
+        texts = batch["text"].filter(chosen).to_pylist()
+        return {"b": batch["doc_id"].filter(chosen), "shingles": [shingle_set(t, SHINGLE_WORDS).tobytes() for t in texts]}
+
+    texts = documents.filter("doc_id IS NOT NULL").select("doc_id", "text", _spot("doc_id").alias("spot"))
+    return ids.join(map_batches(texts, shingles, "b long, shingles binary"), "b")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -186,16 +187,7 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """
     pairs = pairs.checkpoint()
     parts = pairs.select("row", "column", F.explode(F.array("a", "b")).alias("b")).distinct()
-    wanted = documents.sparkSession.sparkContext.broadcast(_bit_map(parts))
-
-    def shingles(batch: pa.RecordBatch) -> dict[str, list]:
-        spots = batch["spot"].to_numpy()
-        chosen = pa.array((wanted.value[spots >> 3] >> (spots & 7) & 1).astype(bool))
-        texts = batch["text"].filter(chosen).to_pylist()
-        return {"b": batch["doc_id"].filter(chosen), "shingles": [shingle_set(t, SHINGLE_WORDS).tobytes() for t in texts]}
-
-    texts = documents.filter("doc_id IS NOT NULL").select("doc_id", "text", _spot("doc_id").alias("spot"))
-    sets = parts.join(map_batches(texts, shingles, "b long, shingles binary"), "b")
+    sets = _full_sets(parts, documents)
     rows = sets.select("row", "column", F.lit(None).cast("long").alias("a"), "b", "shingles").unionByName(
         pairs.withColumn("shingles", F.lit(None).cast("binary"))
     )
@@ -209,39 +201,61 @@ def _shared_bands(bands: DataFrame) -> DataFrame:
     return bands.join(hubs, ["band", "key"])
 
 
-def _compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
-    """Pairs of a stray and another member of its block, from different groups, that may be similar."""
-    names = ("doc_id", "n_shingles", "component", "bands")
-    current, strays, others = None, [], []
-
-    def compare() -> dict[str, list]:
-        found: dict[str, list] = {"a": [], "b": []}
-        if strays and others:
-            band = current[0]
-            ids, sizes, components = (np.array([row[i] for row in others]) for i in range(3))
-            matrix = np.array([row[3] for row in others], np.int64).view(np.uint16)
-            for doc_id, size, component, bands in strays:
-                agreeing = (matrix == np.array(bands, np.int64).view(np.uint16)).mean(1)
-                # a pair that shares several bands belongs to the first of them
-                first = (matrix.view(np.int64) == np.array(bands, np.int64)).argmax(1) == band
-                chosen = first & (components != component) & may_be_similar(agreeing, sizes, np.float64(size))
-                for other in ids[chosen].tolist():
-                    found["a"].append(min(doc_id, other))
-                    found["b"].append(max(doc_id, other))
-        return found
-
+class _Block:
+    """Sets of one block with the group of each; links found here merge groups."""
+
+    def __init__(self, ids: list[int], groups: list[int], sets: list[np.ndarray]) -> None:
+        self._ids, self._groups, self._sets = np.array(ids), np.array(groups), sets
+        self._sizes = np.array([len(s) for s in sets])
+        self._registers = np.stack([registers(s) for s in sets])
+        self._merged: dict[int, int] = {}
+
+    def links(self, group: int, shingles: np.ndarray) -> list[int]:
+        """One similar document of every other group that ``shingles`` belongs to as well."""
+        while group in self._merged:
+            group = self._merged[group]
+        own = registers(shingles)
+        shares_band = (self._registers.view(np.int64) == own.view(np.int64)).any(1)
+        near = np.flatnonzero(shares_band & (self._groups != group))
+        agreeing = (self._registers[near] == own).mean(1)
+        near = near[may_be_similar(agreeing, self._sizes[near], np.float64(len(shingles)))]
+        if not len(near):
+            return []
+        sizes = self._sizes[near]
+        others = np.concatenate([self._sets[i] for i in near])
+        found = shingles[np.minimum(np.searchsorted(shingles, others), len(shingles) - 1)] == others
+        shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+        similar = near[100 * shared >= SIMILAR_PERCENT * (sizes + len(shingles) - shared)]
+        joined, first = np.unique(self._groups[similar], return_index=True)
+        self._merged.update(dict.fromkeys(joined.tolist(), group))
+        self._groups[np.isin(self._groups, joined)] = group
+        return self._ids[similar[first]].tolist()
+
+
+def _link_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+    """Links between groups; each block starts with the sets that its strays are compared with."""
+    current, members, block = None, ([], [], []), None
     for batch in batches:
-        keys = zip(*(batch[c].to_pylist() for c in ("band", "key", "stray_block", "other_block")))
-        for key, is_stray, *row in zip(keys, batch["is_stray"].to_pylist(), *(batch[c].to_pylist() for c in names)):
+        links: dict[str, list] = {"src": [], "dst": []}
+        keys = zip(*(batch[c].to_pylist() for c in ("largest", "stray_block", "other_block")))
+        rows = zip(*(batch[c].to_pylist() for c in ("is_stray", "b", "component", "shingles")))
+        for key, (is_stray, doc_id, component, data) in zip(keys, rows):
             if key != current:
-                yield compare()
-                current, strays, others = key, [], []
-            (strays if is_stray else others).append(row)
-    yield compare()
+                current, members, block = key, ([], [], []), None
+            shingles = np.frombuffer(data, np.uint64)
+            if not is_stray:
+                for column, value in zip(members, (doc_id, component, shingles)):
+                    column.append(value)
+            elif members[0]:
+                block = block or _Block(*members)
+                for other in block.links(component, shingles):
+                    links["src"].append(doc_id)
+                    links["dst"].append(other)
+        yield links
 
 
-def _remaining_pairs(bands: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs between groups within bands of three or more members."""
+def _missed_links(bands: DataFrame, sketches: DataFrame, components: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (src, dst) between groups that share bands of three or more members."""
     grouped = bands.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     parts = grouped.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("part"))
     mixed = parts.groupBy("band", "key").agg(
@@ -249,23 +263,34 @@ def _remaining_pairs(bands: DataFrame, sketches: DataFrame, components: DataFram
     ).filter("n > 2 AND most < n")
     members = (
         grouped.join(mixed, ["band", "key"])
-        .join(sketches.select("doc_id", "n_shingles", "bands"), "doc_id")
-        .withColumns({"other_blocks": F.ceil(F.col("n") / BLOCK), "stray_blocks": F.ceil((F.col("n") - F.col("most")) / BLOCK)})
+        .select("largest", "doc_id", "component")
+        .distinct()
+        .join(sketches.select("doc_id", "n_shingles"), "doc_id")
+        .withColumn("is_stray", F.col("component") != F.col("largest"))
+        .withColumnRenamed("doc_id", "b")
+        .checkpoint()
     )
 
+    def blocks(chosen: F.Column) -> F.Column:
+        size = F.sum(F.when(chosen, 8 * F.col("n_shingles")))
+        return 1 + F.floor(F.greatest(F.count_if(chosen) / BLOCK, size / BLOCK_BYTES))
+
+    counts = members.groupBy("largest").agg(blocks(F.lit(True)).alias("other_blocks"), blocks(F.col("is_stray")).alias("stray_blocks"))
+
     def dealt(own: str, across: str) -> dict[str, F.Column]:
         """A member's own block on one side, and all blocks of the other side."""
         return {
-            f"{own}_block": F.pmod(F.xxhash64("doc_id"), f"{own}_blocks"),
+            f"{own}_block": F.pmod(F.xxhash64("b"), f"{own}_blocks"),
             f"{across}_block": F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{across}_blocks") - 1)),
         }
 
-    columns = ["band", "key", "stray_block", "other_block", "is_stray", "doc_id", "n_shingles", "component", "bands"]
-    strays = members.filter("component <> largest").withColumn("is_stray", F.lit(True)).withColumns(dealt("stray", "other"))
-    others = members.withColumn("is_stray", F.lit(False)).withColumns(dealt("other", "stray"))
+    sets = _full_sets(members, documents).join(counts, "largest")
+    columns = ["largest", "stray_block", "other_block", "is_stray", "b", "component", "shingles"]
+    strays = sets.filter("is_stray").withColumns(dealt("stray", "other"))
+    others = sets.withColumn("is_stray", F.lit(False)).withColumns(dealt("other", "stray"))
     rows = strays.select(*columns).unionByName(others.select(*columns))
-    ordered = rows.repartition(*columns[:4]).sortWithinPartitions(*columns[:4])
-    return map_stream(ordered, _compare_block, "a long, b long").distinct()
+    ordered = rows.repartition(*columns[:3]).sortWithinPartitions(*columns[:4])
+    return map_stream(ordered, _link_strays, "src long, dst long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -288,9 +313,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hub_pairs = shared.filter("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _verified(_by_hub(_estimated(hub_pairs, sketches).checkpoint()), documents).checkpoint()
     components = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("group_id", "component")
-    rest = _remaining_pairs(shared.filter("members > 2").select("band", "key", "doc_id"), sketches, components).checkpoint()
-    if not rest.isEmpty():
-        more = _verified(_by_grid(rest, sketches), documents)
+    more = _missed_links(shared.filter("members > 2").select("band", "key", "doc_id"), sketches, components, documents).checkpoint()
+    if not more.isEmpty():
         components = connected_components(links.unionByName(more)).withColumnRenamed("node", "doc_id").withColumnRenamed("group_id", "component")
 
     groups = classes.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
