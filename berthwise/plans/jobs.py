@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from berthwise.operators import bronze as bronze_ops
 from berthwise import session
-from berthwise.operators import approx, forecast, gold, identity, planning, quality, reports, volumes
+from berthwise.operators import approx, arrivals, forecast, gold, identity, planning, quality, reports, volumes
 from berthwise.operators import runs as reports_runs
 from berthwise.operators import silver as silver_ops
 from berthwise.plans import refresh
@@ -25,6 +25,7 @@ from berthwise.sources.landing import LandingBatch
 
 DAY_SCHEDULE_DATE = dt.date(2026, 6, 20)
 FRESHNESS_MOMENT = dt.datetime(2026, 6, 29, 0, 0, 0)
+WINDOW_MOMENT = dt.datetime(2026, 6, 1, 0, 0, 0)
 
 
 # --- bronze ---------------------------------------------------------------
@@ -382,6 +383,16 @@ def workload_plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.workload_plan_accuracy(ScheduleTables(spark, data_dir).integrated)
 
 
+def workload_without_ghost_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly workload without calls that a later schedule left out before they were due."""
+    return arrivals.workload_without_ghosts(ScheduleTables(spark, data_dir).stored_integrated)
+
+
+def arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each upcoming call, the time window in which the vessel will most likely arrive."""
+    return arrivals.arrival_windows(ScheduleTables(spark, data_dir).stored_integrated, WINDOW_MOMENT)
+
+
 def upsert_current_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state table of calls, merged with a landing batch instead of rebuilt."""
     t, wh = _loaded(spark, data_dir, "upsert")

@@ -6,9 +6,9 @@ workload, and Spark optimises it as one query.  Nothing is computed until a
 caller runs an action on the returned DataFrame.
 
 Layers are not cached, so a report computes only the rows and columns it asks
-for.  The exception is the change history, which compares each version with the
-one before and so reads the integrated schedule several times; it works on a
-copy stored in the work folder, of which each read takes only its columns.  A
+for.  The exception is work that reads the integrated schedule several times,
+such as the change history, which compares each version with the one before; it
+uses a copy stored in the work folder, of which each read takes only its columns.  A
 deployment that stores gold tables (:mod:`berthwise.plans.refresh`) reads those
 instead.
 """
@@ -64,11 +64,16 @@ class ScheduleTables:
         return gold.integrated_schedule(self.silver, self.run_clock)
 
     @cached_property
-    def history(self) -> DataFrame:
-        """Change history with ``snapshot_time`` kept for reports."""
+    def stored_integrated(self) -> DataFrame:
+        """A copy of the integrated schedule in the work folder, for jobs that read it several times."""
         stored = session.work_folder(self.spark, "versions") + "/integrated"
         self.integrated.write.parquet(stored)
-        return gold.change_history_rows(self.spark.read.parquet(stored), self.run_clock)
+        return self.spark.read.parquet(stored)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """Change history with ``snapshot_time`` kept for reports."""
+        return gold.change_history_rows(self.stored_integrated, self.run_clock)
 
     @cached_property
     def latest(self) -> DataFrame:
