@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from berthwise.operators import volumes
+from berthwise.operators import forecast, volumes
 from berthwise.plans import jobs
 from berthwise.sources import tables
 
@@ -54,3 +54,9 @@ def test_market_series_enter_when_published(spark):
     table = spark.createDataFrame([(m, name, v, p) for m, v, p in rows], "month date, indicator string, value double, published_at timestamp")
     known = volumes.indicators_known_in(table, dt.date(2025, 5, 1)).collect()
     assert {r.month.month: r[name] for r in known} == {2: 1.0, 3: 1.0, 4: 2.0, 5: 2.0}
+
+
+def test_small_training_sets_are_fitted_in_one_part(spark):
+    train = spark.range(0, 1000, 1, 64).cache()
+    packed = forecast.in_full_parts(train)
+    assert packed.rdd.getNumPartitions() == 1 and packed.count() == 1000
