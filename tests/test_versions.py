@@ -35,6 +35,12 @@ def test_previous_and_next_equal_plain_window(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_neighbours_take_one_shuffle_of_the_rows(spark):
+    plan = with_neighbor(_versions(spark), ["value"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(gold_key" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(gold_key" in line and "snapshot_id" in line]
+
+
 def test_latest_and_first_per_key(spark):
     df = _versions(spark)
     order = Window.partitionBy("gold_key").orderBy("snapshot_time", "snapshot_id", "source_row_number")
