@@ -217,3 +217,8 @@ def test_dirty_names_and_counts_do_not_stop_the_load(spark):
     hours = gold.expand_hours(calls).agg(F.count("*").alias("n"), F.countDistinct("work_hour").alias("d"), F.min("work_hour").alias("a"), F.max("work_hour").alias("b")).first()
     assert hours.n == hours.d == 36524 * 24
     assert (hours.a, hours.b) == (dt.datetime(2026, 1, 1, 10), dt.datetime(2126, 1, 1, 9))
+
+
+def test_cell_counts_are_split_once(spark):
+    plan = spark.sql("SELECT '1/2/3' AS v FROM range(1)").select(text.split_packed(F.col("v")))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("split(") == 1
