@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from berthwise.operators import bronze as bronze_ops
 from berthwise import session
 from berthwise.operators import bronze, gold, silver
 from berthwise.plans import refresh
@@ -128,3 +129,11 @@ def test_readable_redelivery_clears_the_file_error(spark):
         staged = refresh.stage_landing(wh, spark.createDataFrame([file], schema), _terminals(spark))
         assert refresh.file_errors(wh).count() == n_errors
         assert (staged.count() > 0) == (n_errors == 0)
+
+
+def test_older_deliveries_are_left_out_of_bronze(spark):
+    rows = "snapshot_id string, ingested_at timestamp, source_file_name string, file_hash string"
+    day = dt.datetime(2026, 6, 1)
+    bronze = spark.createDataFrame([("1", None, "a", "x"), ("1", day, "a", "y"), ("1", day, "a", "y"), ("2", None, "b", "z")], rows)
+    kept = bronze_ops.without_deliveries(bronze, bronze_ops.older_deliveries(bronze))
+    assert sorted(r["file_hash"] for r in kept.collect()) == ["y", "y", "z"]
