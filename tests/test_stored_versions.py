@@ -10,6 +10,7 @@ from berthwise.plans import jobs
 @pytest.mark.parametrize("name", [
     "operations_kpis",
     "terminal_moves",
+    "work_date_rollover_keys",
 ])
 def test_staged_rows_are_not_read_again(spark, small_dir, name):
     report = getattr(jobs, name)(spark, small_dir)
