@@ -11,6 +11,7 @@ from berthwise.plans import jobs
     "operations_kpis",
     "terminal_moves",
     "work_date_rollover_keys",
+    "change_rate_by_snapshot_hour",
 ])
 def test_staged_rows_are_not_read_again(spark, small_dir, name):
     report = getattr(jobs, name)(spark, small_dir)
