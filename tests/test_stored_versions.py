@@ -13,6 +13,7 @@ from berthwise.plans import jobs
     "work_date_rollover_keys",
     "change_rate_by_snapshot_hour",
     "versions_per_call",
+    "daily_change_digest",
 ])
 def test_staged_rows_are_not_read_again(spark, small_dir, name):
     report = getattr(jobs, name)(spark, small_dir)
