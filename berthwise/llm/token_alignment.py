@@ -2,8 +2,8 @@
 
 Both tokenizers encode a text; each token covers a range of its bytes.  Where
 tokens of both end at the same byte, the text is cut, so both id lists fall into
-groups that spell the same bytes.  The common ends are found by intersecting the
-keys of two dictionaries from end to token index.  Inside a group, tokens whose
+groups that spell the same bytes.  Words are always cut apart, so each distinct
+word is encoded once.  Inside a group, tokens whose
 ranges overlap are linked.
 
 How often two ids are linked is counted over the whole corpus.  Chunks of texts
@@ -14,9 +14,11 @@ only the counts a chunk needs come back to it.
 from __future__ import annotations
 
 import hashlib
+import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +35,17 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 #: Text in one chunk; its pairs and their counts are in memory together.
 CHUNK_CHARS = 8 << 20
-#: A worker forgets the groups it has seen beyond this number; that bounds
-#: memory and changes no result.
-MOST_GROUPS = 500_000
+#: Longer words are encoded again each time; they hardly repeat.
+LONGEST_WORD = 64
+#: A worker forgets the words it has seen beyond this number; that bounds memory and
+#: changes no result.
+MOST_WORDS = 300_000
 #: A pair of ids is one number: the byte-level id times this, plus the piece id.
 PAIR_BASE = 1 << 32
 
 _BLANK_SIGN = "▁"
+_WORDS = re.compile(r"(?<=\S) ").split
+_NOTHING = 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
 
 
 class Aligner:
@@ -55,74 +61,66 @@ class Aligner:
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self._piece_bytes = [self._spelled(number) for number in range(self._pieces.get_piece_size())]
         self._piece_sizes = list(map(len, self._piece_bytes))
-        self._forget()
+        names = map(self._pieces.id_to_piece, range(self._pieces.get_piece_size()))
+        self._by_word = not any(_BLANK_SIGN in name.lstrip(_BLANK_SIGN) for name in names)
+        self._words: dict[str, tuple[int, int, int, list[int], str]] = {}
 
     def _spelled(self, number: int) -> bytes:
         piece = self._pieces.id_to_piece(number)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(number) else piece.replace(_BLANK_SIGN, " ").encode()
 
-    def _describe(self, group: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[str, list[int]]:
-        """A group's ids as text, and the pairs whose byte ranges overlap."""
-        ids, pieces = group
-        pairs, i, j = [], 0, 0
+    def _cut(self, text: str) -> tuple[int, int, int, list[int], str] | None:
+        """Numbers of ids, pieces and groups, linked pairs, and the groups as text; None if either vocabulary changes the text."""
+        ids, pieces = self._encode(" " + text), self._pieces.encode(text, num_threads=1)
+        spelled = (" " + text).encode()
+        if b"".join(map(self._bytes.__getitem__, ids)) != spelled or b"".join(map(self._piece_bytes.__getitem__, pieces)) != spelled:
+            return None
+        groups, pairs, start, piece_start, i, j = [], [], 0, 0, 0, 0
         end, piece_end = self._sizes[ids[0]], self._piece_sizes[pieces[0]]
         while True:
             pairs.append(ids[i] * PAIR_BASE + pieces[j])
-            if end < piece_end:
-                i += 1
+            step, piece_step = end <= piece_end, piece_end <= end
+            i, j = i + step, j + piece_step
+            if step and piece_step:  # both end here, and with them the group
+                groups.append(f"{','.join(map(str, ids[start:i]))}|{','.join(map(str, pieces[piece_start:j]))}")
+                start, piece_start = i, j
+                if i == len(ids):
+                    return len(ids), len(pieces), len(groups), pairs, ";".join(groups)
+            if step:
                 end += self._sizes[ids[i]]
-            elif piece_end < end:
-                j += 1
+            if piece_step:
                 piece_end += self._piece_sizes[pieces[j]]
-            else:  # only the group's last tokens end together
-                return f"{','.join(map(str, ids))}|{','.join(map(str, pieces))}", pairs
-
-    def _number(self, group: tuple) -> int:
-        """A negative number for a group of several tokens; a group of two is its own pair."""
-        number = self._numbers.get(group)
-        if number is None:
-            number = self._numbers[group] = -1 - len(self._groups)
-            self._groups.append(self._describe(group))
-        return number
-
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids and pieces of a text, and its groups as numbers; nothing if either vocabulary changes the text."""
-        nothing = np.empty((3, 0), np.int64)
+
+    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+        """Numbers of ids, pieces and groups, the groups as text, the distinct linked pairs in rising order and how often each is linked.
+
+        There is nothing if either vocabulary changes the text.  No token of either goes on
+        across a space that follows another sign, so a text is the sum of its words, and a
+        word is encoded once.
+        """
         if not text:
-            return tuple(nothing)
-        ids, pieces = self._encode(" " + text), self._pieces.encode(text, num_threads=1)
-        spelled = (" " + text).encode()
-        if b"".join(map(self._bytes.__getitem__, ids)) != spelled or b"".join(map(self._piece_bytes.__getitem__, pieces)) != spelled:
-            return tuple(nothing)
-        ends = dict(zip(accumulate(map(self._sizes.__getitem__, ids)), count(1)))
-        piece_ends = dict(zip(accumulate(map(self._piece_sizes.__getitem__, pieces)), count(1)))
-        common = sorted(ends.keys() & piece_ends.keys())
-        cuts, piece_cuts = (np.fromiter(map(e.__getitem__, common), np.int64, len(common)) for e in (ends, piece_ends))
-        several = np.flatnonzero((np.diff(cuts, prepend=0) > 1) | (np.diff(piece_cuts, prepend=0) > 1))
-        groups = np.array(ids)[cuts - 1] * PAIR_BASE + np.array(pieces)[piece_cuts - 1]
-        starts, piece_starts = (np.append(0, c)[several].tolist() for c in (cuts, piece_cuts))
-        slices = zip(starts, cuts[several].tolist(), piece_starts, piece_cuts[several].tolist())
-        groups[several] = [self._number((tuple(ids[i:j]), tuple(pieces[k:m]))) for i, j, k, m in slices]
-        return np.array(ids), np.array(pieces), groups
-
-    def describe(self, groups: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
-        """All groups as text; the distinct linked pairs in rising order, and how often each is linked."""
-        distinct, places, times = np.unique(groups, return_inverse=True, return_counts=True)
-        several = int(np.searchsorted(distinct, 0))
-        known = [self._groups[-1 - number] for number in distinct[:several].tolist()]
-        names = [name for name, _ in known] + [f"{pair // PAIR_BASE}|{pair % PAIR_BASE}" for pair in distinct[several:].tolist()]
-        inner = np.array([pair for _, pairs in known for pair in pairs], np.int64)
-        repeats = np.repeat(times[:several], [len(pairs) for _, pairs in known])
-        pairs, spots = np.unique(np.append(distinct[several:], inner), return_inverse=True)
-        links = np.bincount(spots, np.append(times[several:], repeats), len(pairs)).astype(np.int64)
-        text = ";".join(map(names.__getitem__, places.tolist()))
-        if len(self._groups) > MOST_GROUPS:
-            self._forget()
-        return text, pairs, links
-
-    def _forget(self) -> None:
-        self._groups: list[tuple[str, list[int]]] = []
-        self._numbers: dict[tuple, int] = {}
+            return _NOTHING
+        if len(self._words) > MOST_WORDS:
+            self._words.clear()
+        words = _WORDS(text) if self._by_word else [text]
+        times, known = Counter(words), {}
+        for word in times:
+            entry = known[word] = self._words.get(word) or self._cut(word)
+            if entry is None:  # only the whole text tells whether it is changed
+                whole = self._cut(text)
+                if whole is None:
+                    return _NOTHING
+                words, times, known = [text], {text: 1}, {text: whole}
+                break
+            if len(word) <= LONGEST_WORD:
+                self._words[word] = entry
+        repeats = np.fromiter(times.values(), np.int64, len(times))
+        ids, pieces, groups, linked, _ = zip(*known.values())
+        totals = (int(repeats @ np.array(numbers)) for numbers in (ids, pieces, groups))
+        sizes = np.fromiter(map(len, linked), np.int64, len(linked))
+        pairs, places = np.unique(np.fromiter(chain.from_iterable(linked), np.int64, sizes.sum()), return_inverse=True)
+        links = np.bincount(places, np.repeat(repeats, sizes), len(pairs)).astype(np.int64)
+        return *totals, ";".join([known[word][4] for word in words]), pairs, links
 
 
 @lru_cache(maxsize=1)
@@ -210,11 +208,10 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str, wi
         for batch in batches:
             rows: dict[str, list] = {field.split()[0]: [] for field in _ALIGNED.split(", ")}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids, pieces, groups = aligner.align(text)
-                described, pairs, times = aligner.describe(groups)
-                digest = hashlib.sha256(described.encode()).hexdigest() if len(groups) else ""
+                n_ids, n_pieces, n_groups, described, pairs, times = aligner.align(text)
+                digest = hashlib.sha256(described.encode()).hexdigest() if n_groups else ""
                 shown = described if with_groups else None
-                row = chunk, doc_id, len(ids), len(pieces), len(groups), digest, shown, _pack(pairs), _pack(times)
+                row = chunk, doc_id, n_ids, n_pieces, n_groups, digest, shown, _pack(pairs), _pack(times)
                 for values, value in zip(rows.values(), row):
                     values.append(value)
                 held += len(text or "")
