@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import threading
+
 from pyspark.sql import functions as F
 
-from berthwise.operators import bronze
+from berthwise.operators import bronze, forecast
 from berthwise.streaming import pipeline
 
 
@@ -26,3 +29,18 @@ def test_bronze_tasks_hold_few_rows_and_days(spark, monkeypatch):
     ).collect()
     assert sum(p["rows"] for p in parts) == 1200
     assert max(p["rows"] for p in parts) <= 240 and max(p["days"] for p in parts) <= 3
+
+
+def test_interval_models_are_fitted_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=20)
+
+    def forecast_from(monthly, indicators, origin, months):
+        together.wait()
+        return spark.createDataFrame(
+            [(1, dt.date(origin.year, 6, 1), 1.0, 100.0)], "terminal_no long, month date, horizon double, forecast_teu double"
+        )
+
+    monkeypatch.setattr(forecast, "_forecast_from", forecast_from)
+    monthly = spark.createDataFrame([(1, dt.date(2024, 6, 1), 150), (1, dt.date(2025, 6, 1), 120)], "terminal_no long, month date, teu long")
+    row = forecast.forecast_intervals(monthly, monthly, dt.date(2025, 5, 1)).first()
+    assert (row["forecast_teu"], row["lower"], row["actual"]) == (100.0, 100.0, 120)
