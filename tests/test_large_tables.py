@@ -7,7 +7,9 @@ import threading
 
 from pyspark.sql import functions as F
 
+from berthwise import session
 from berthwise.operators import bronze, forecast
+from berthwise.plans import refresh
 from berthwise.streaming import pipeline
 
 
@@ -44,3 +46,13 @@ def test_interval_models_are_fitted_side_by_side(spark, monkeypatch):
     monthly = spark.createDataFrame([(1, dt.date(2024, 6, 1), 150), (1, dt.date(2025, 6, 1), 120)], "terminal_no long, month date, teu long")
     row = forecast.forecast_intervals(monthly, monthly, dt.date(2025, 5, 1)).first()
     assert (row["forecast_teu"], row["lower"], row["actual"]) == (100.0, 100.0, 120)
+
+
+def test_late_deliveries_in_parts_are_summed_from_stored_counts(spark):
+    wh = refresh.Warehouse(spark, session.work_folder(spark, "late-parts"))
+    handle = pipeline.late_file_batch(wh)
+    rows = _staged(spark, hours=2)
+    for batch_id, part in enumerate((rows.filter("row_no <= 2"), rows.filter("row_no > 2"), rows.filter("row_no > 2"))):
+        handle(part, min(batch_id, 1))  # the second batch is repeated, as after a stop
+    assert [r["rows"] for r in pipeline.current_late_files(wh).collect()] == [5, 5]
+    assert set(wh.table("delivered_rows").columns) == {"file_name", "staged_at", "rows", "batch_id"}
