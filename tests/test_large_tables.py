@@ -56,3 +56,28 @@ def test_late_deliveries_in_parts_are_summed_from_stored_counts(spark):
         handle(part, min(batch_id, 1))  # the second batch is repeated, as after a stop
     assert [r["rows"] for r in pipeline.current_late_files(wh).collect()] == [5, 5]
     assert set(wh.table("delivered_rows").columns) == {"file_name", "staged_at", "rows", "batch_id"}
+
+
+def test_snapshot_lists_join_without_a_shuffle_of_the_table(spark):
+    rows = _staged(spark)
+    names = refresh.listed(rows.select("file_name").distinct(), "names")
+    plan = rows.join(names, "file_name", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_published_tables_are_written_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=20)
+    wh = refresh.Warehouse(spark, session.work_folder(spark, "side-by-side"))
+    publish = refresh.sink.publish
+
+    def waiting(table, path):
+        if not path.endswith("integrated_schedule"):
+            together.wait()
+        return publish(table, path)
+
+    config = [(1, "terminal_1", "one", 1)], "terminal_no long, terminal_id string, terminal_name string, layout_no int"
+    layout = [(1, 1, "berth", "berth")], "layout_no int, position int, source_column string, standard_field string"
+    refresh.load_history(wh, _staged(spark, hours=2), spark.createDataFrame(*config), spark.createDataFrame(*layout))
+    monkeypatch.setattr(refresh.sink, "publish", waiting)
+    refresh.publish_gold(wh, dt.date(2026, 3, 1))
+    assert wh.table("change_history").count() == 10
