@@ -81,3 +81,9 @@ def test_published_tables_are_written_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(refresh.sink, "publish", waiting)
     refresh.publish_gold(wh, dt.date(2026, 3, 1))
     assert wh.table("change_history").count() == 10
+
+
+def test_stored_tables_are_read_in_parts_that_fit_in_memory(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.prepare(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
